@@ -31,6 +31,11 @@ def normalize_name(name: Column) -> Column:
     return F.translate(tidy(name), " ", "_")
 
 
+def decode_path(path: Column) -> Column:
+    """A file's name or path, which Spark reports percent-encoded, as it is spelled in storage."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def map_values(key: Column, mapping: Mapping[Any, Any]) -> Column:
     """The constant or expression that ``mapping`` holds for the key; null for any other key."""
     (first_key, first_value), *others = mapping.items()

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagemill.functions.text import decode_path
 from wagemill.operators.monitoring import log_status
 from wagemill.schema import LOGGED_AT, MATRIX_KEY, PREDICTION, TARGET, ddl
 from wagemill.session import small_frame
@@ -37,7 +38,7 @@ def read_named_logs(spark: SparkSession, folder: str, name_pattern: str = "*") -
     """The logs ``<name>.parquet`` of a folder as one table with all their columns, and each row's ``log_name``."""
     rows = read_log(spark, f"{folder}/{name_pattern}.parquet")
     entry = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(files.depth(spark, folder) + 1))
-    return rows.select(F.regexp_replace(entry, r"\.parquet\z", "").alias("log_name"), *rows.columns)
+    return rows.select(F.regexp_replace(decode_path(entry), r"\.parquet\z", "").alias("log_name"), *rows.columns)
 
 
 def stored_log_status(spark: SparkSession, path: str) -> DataFrame:
