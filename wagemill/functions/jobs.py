@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wagemill.functions.numbers import flag
-from wagemill.functions.text import WHITE_SPACE, map_values, strip, tidy
+from wagemill.functions.text import map_values, strip
 
 # The codes used in postings, and their spelled-out labels.
 EXPERIENCE_LABELS = {"EN": "entry_level", "MI": "mid_level", "SE": "senior", "EX": "executive"}
@@ -16,6 +16,9 @@ SENIORITY_OF_LABEL = {"entry_level": 0, "mid_level": 1, "senior": 2, "lead": 3,
 SENIORITY_OF_CODE = {code: SENIORITY_OF_LABEL[label] for code, label in EXPERIENCE_LABELS.items()}
 SENIORITY = {**SENIORITY_OF_CODE, **SENIORITY_OF_LABEL}
 
+# A comma-separated piece from its first to its last character that is not Unicode white space.
+_SKILL = r"(?U)[^,\s](?:[^,]*[^,\s])?"
+
 
 def seniority(level: Column) -> Column:
     """The place of an experience code or label on the seniority scale; null if it has none."""
@@ -42,7 +45,7 @@ def remote_flags(remote_ratio: Column) -> dict[str, Column]:
 
 def count_skills_in_text(skills: Column) -> Column:
     """How many comma-separated pieces hold more than white space; 0 for null."""
-    pieces = F.regexp_count(skills, F.lit(f"[^,{WHITE_SPACE}][^,]*+"))
+    pieces = F.regexp_count(skills, F.lit(_SKILL))
     return F.coalesce(pieces, F.lit(0)).cast("bigint")
 
 
@@ -59,7 +62,7 @@ def skills_as_written(skills: Column) -> Column:
 
 def skill_names(skills: Column) -> Column:
     """The text cut at every comma into stripped, lower-cased, non-empty names. Repeats stay."""
-    return F.array_remove(F.split(tidy(skills), f"[{WHITE_SPACE}]*+,[{WHITE_SPACE}]*+"), "")
+    return F.regexp_extract_all(F.lower(skills), F.lit(_SKILL), 0)
 
 
 def log_salary(salary: Column) -> Column:

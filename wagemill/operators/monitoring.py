@@ -96,19 +96,11 @@ def drift_by_window(baseline: DataFrame, current: DataFrame, windows: Sequence[d
     lies; other windows than those asked for are left out.
     """
     asked_for = F.lit([day.isoformat() for day in windows]).cast("array<date>")
-    sides = [
-        baseline.withColumns({"windows": asked_for, "n_ref": F.col("n"), "n_cur": F.lit(0)}),
-        current.withColumns({"n_ref": F.lit(0), "n_cur": F.col("n")}),
-    ]
-    in_baseline, in_current = (
-        side.select(F.explode("windows").alias("window"), "column_name", "value", "n_ref", "n_cur") for side in sides
-    )
-    paired = (
-        in_baseline.unionByName(in_current.filter(F.col("window").isin(list(windows))))
-        .groupBy("window", "column_name", "value")
-        .agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
-    )
-    return drift_by_column(paired, by=["window"])
+    n, nothing = F.col("n"), F.lit(0)
+    in_baseline = baseline.withColumns({"window": asked_for, "n_ref": n, "n_cur": nothing})
+    in_current = current.withColumns({"window": F.array_intersect("windows", asked_for), "n_ref": nothing, "n_cur": n})
+    paired = in_baseline.unionByName(in_current.select(*in_baseline.columns)).drop("n")
+    return drift_by_column(paired, within_each="window")
 
 
 def backfill_metrics(baseline: DataFrame, log: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:

@@ -5,25 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagemill.operators.joins import join_null_safe
 from wagemill.session import materialize
 
 _RANGE = "_range"
+_IS_DATA = "_is_data"
 _WHOLE_TABLE = "_whole_table"
 
 
 class SortedRanges:
     """A table cut into consecutive, evenly filled ranges of a sort order.
 
-    A window over a group sends the whole group to one task. Here a large group spans many ranges: each
-    range is summed up by a task of its own, and then adds what the ranges before it hold. The ranges are
-    checkpointed, because their bounds come from a sample and every reader must see the same ones.
+    A window over a group sends the whole group to one task. Here a large group spans many ranges. Each range
+    is summed up by a task of its own, which starts from what the ranges before it hold. The ranges are
+    checkpointed, because their bounds come from a sample and every reader must see the same ones. Unless
+    ``n_ranges`` is given, Spark fits their number to the size of the table.
     """
 
-    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
+    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n_ranges: int | None = None):
         self._by = list(by) or [_WHOLE_TABLE]
         self._order = list(order)
-        ranged = df.repartitionByRange(*by, *order)
+        ranged = df.repartitionByRange(n_ranges, *by, *order) if n_ranges else df.repartitionByRange(*by, *order)
         self._rows = materialize(ranged.withColumns({_RANGE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(0)}))
 
     @property
@@ -31,27 +32,41 @@ class SortedRanges:
         """The table's rows, read from the checkpoint."""
         return self._rows.drop(_RANGE, _WHOLE_TABLE)
 
-    def running_totals(self, *weights: str) -> DataFrame:
-        """Add, for each weight column ``w``, ``w_upto`` (this row included) and the group's ``w_total``."""
-        piece = [_RANGE, *self._by]
-        group = Window.partitionBy(*self._by)
-        earlier_ranges = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (
-            self._rows.groupBy(*piece)
-            .agg(*[F.sum(w).alias(w) for w in weights])
-            .select(
-                *piece,
-                *[F.coalesce(F.sum(w).over(earlier_ranges), F.lit(0)).alias(f"{w}_upto") for w in weights],
-                *[F.sum(w).over(group).alias(f"{w}_total") for w in weights],
-            )
-        )
-        so_far = Window.partitionBy(*piece).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
-        within_range = {f"_{w}_in_range": F.sum(w).over(so_far) for w in weights}
-        return (
-            join_null_safe(self._rows.withColumns(within_range), offsets, piece)
-            .withColumns({f"{w}_upto": F.col(f"{w}_upto") + F.col(f"_{w}_in_range") for w in weights})
-            .drop(_RANGE, _WHOLE_TABLE, *within_range)
+    def running_totals(self, *weights: str, within_each: str | None = None) -> DataFrame:
+        """Add, for each weight column ``w``, ``w_upto`` (this row included) and the group's ``w_total``.
+
+        ``within_each`` can name an array column that lists overlapping subgroups, such as sliding windows. The
+        totals then run within each of them, and its rows that differ only in their weights are added up to
+        one. Rows are copied into their subgroups after the last shuffle, so the copies never travel.
+        """
+        group = [within_each, *self._by] if within_each else self._by
+        openings = self._openings(group, weights, within_each).withColumn(_IS_DATA, F.lit(False))
+        rows = self._rows.withColumn(_IS_DATA, F.lit(True)).unionByName(openings, allowMissingColumns=True)
+        rows = rows.repartitionById(max(self._rows.rdd.getNumPartitions(), 1), _RANGE)
+        if within_each:
+            copies = rows.withColumn(within_each, F.explode(within_each))
+            rows = copies.groupBy(*copies.drop(*weights).columns).agg(*[F.sum(w).alias(w) for w in weights])
+        in_order = Window.partitionBy(*group, _RANGE).orderBy(_IS_DATA, *self._order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {f"{w}_upto": F.sum(w).over(so_far) for w in weights}
+        totals |= {f"{w}_total": F.max(f"{w}_total").over(so_far) for w in weights}
+        return rows.withColumns(totals).filter(_IS_DATA).drop(_RANGE, _IS_DATA, _WHOLE_TABLE)
+
+    def _openings(self, group: Sequence[str], weights: Sequence[str], within_each: str | None) -> DataFrame:
+        """A row to open each group's part of each range, with the weights before it and the group's totals."""
+        rows = self._rows.withColumn(within_each, F.explode(within_each)) if within_each else self._rows
+        # These windows see one row per range, not the rows of the table.
+        all_ranges = Window.partitionBy(*group).orderBy(_RANGE)
+        before = all_ranges.rowsBetween(Window.unboundedPreceding, -1)
+        whole = all_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = rows.groupBy(*group, _RANGE).agg(*[F.sum(w).alias(w) for w in weights])
+        openings = sums.select(
+            *group,
+            _RANGE,
+            *[F.sum(w).over(before).alias(w) for w in weights],
+            *[F.sum(w).over(whole).alias(f"{w}_total") for w in weights],
         )
+        return openings.withColumn(within_each, F.array(within_each)) if within_each else openings
 
 
 def with_rank(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:

@@ -59,6 +59,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer partitions than there are cores, ahead of costly parsing.
+
+    A large table already has enough partitions, and is not shuffled.
+    """
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n_cores) if df.rdd.getNumPartitions() < n_cores else df
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A few result rows as a DataFrame. They travel as Arrow data, so no Python worker is started."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
