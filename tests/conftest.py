@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_tables
@@ -45,6 +46,15 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(odd_dir, tmp_path_factory):
+    """The same tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(odd_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -14,14 +14,14 @@ WIDE_SPACE, HARD_SPACE, NEXT_LINE = chr(0x3000), chr(0xA0), chr(0x85)
 
 # The last two sort one way by code point and the other way in UTF-16.
 TEXTS = [
-    *(None, "", " ", "Analyst", "analyst", f"{WIDE_SPACE}Analyst\t", f"Analyst{NEXT_LINE}", "Data  Analyst"),
-    *("Café", "Cafe\N{COMBINING ACUTE ACCENT}", 'say "hi", \\ then\r\nleave\n', "x" * 3000, "null"),
-    *("\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{ROCKET}"),
+    None, "", " ", "Analyst", "analyst", f"{WIDE_SPACE}Analyst\t", f"Analyst{NEXT_LINE}", "Data  Analyst",
+    "Café", "Cafe\N{COMBINING ACUTE ACCENT}", 'say "hi", \\ then\r\nleave\n', "x" * 3000, "null",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{ROCKET}",
 ]
 COUNTRIES = [None, "", "Northland", f"Northland{HARD_SPACE}", "northland", "Southland", "Ythmark"]
 DATES = [
-    *(None, "", "2024-02-01", "2024-03-02", "2024-02-29", "1500-01-01", "9999-12-31", "2023-02-29"),
-    *("2024-2-1", " 2024-02-01", "2024-02-01\n", "2024-02-01T00:00:00", "0000-01-01", "２０２４-02-01", "soon"),
+    None, "", "2024-02-01", "2024-03-02", "2024-02-29", "1500-01-01", "9999-12-31", "2023-02-29",
+    "2024-2-1", " 2024-02-01", "2024-02-01\n", "2024-02-01T00:00:00", "0000-01-01", "２０２４-02-01", "soon",
 ]
 ODD_JOB_VALUES = {
     "job_title": TEXTS,
@@ -53,13 +53,14 @@ ODD_REQUEST_VALUES = {
     "days_open": [-1, 0, 3650, 3651],
 }
 LOG_TIMES = [
-    *(None, "", "later", "2025-03-09", "2025-03-09 02:30:00", "2025-03-09T24:00:00", "2025-03-09T10:00"),
-    *("2025-03-09T10:00:00Z", "2025-03-09T10:00:00.1234567", "2025-03-09T10:00:00.5", "2025-02-30"),
+    None, "", "later", "2025-03-09", "2025-03-09 02:30:00", "2025-03-09T24:00:00", "2025-03-09T10:00",
+    "2025-03-09T10:00:00Z", "2025-03-09T10:00:00.1234567", "2025-03-09T10:00:00.5", "2025-02-30",
 ]
 
 
 def _disturb(generator, row, choices, chance):
-    return {**row, **{name: generator.choice(values) for name, values in choices.items() if generator.random() < chance}}
+    changes = {name: generator.choice(values) for name, values in choices.items() if generator.random() < chance}
+    return row | changes
 
 
 def postings(generator):
@@ -73,7 +74,8 @@ def postings(generator):
 
 def posting_lines(generator):
     good = rows.csv_lines([rows.posting(no) for no in range(100)])
-    pieces = ["", '""', "7", "+7", "50.0", "50.5", ".5", "1e3", " 7", "9" * 19, '"1,2"', '"a""b"', 'a"b', '"a"b', "\\", '"']
+    numbers = ["7", "+7", "50.0", "50.5", ".5", "1e3", " 7", "9" * 19]
+    pieces = ["", '""', *numbers, '"1,2"', '"a""b"', 'a"b', '"a"b', "\\", '"']
     noise = [",".join(generator.choices(pieces, k=generator.randint(1, 6))) for _ in range(300)]
     files = {
         "good.csv": good,
@@ -122,8 +124,12 @@ def cache_clears(generator):
 
 def _features(generator, shift=0.0):
     """Columns with 1 to 7 values, and continuous ones."""
+
+    def stepped(top_step):
+        return min(int(generator.random() * (top_step + 1) + shift), top_step) / 10
+
     return {
-        name: generator.gauss(shift, 1) if no % 8 == 7 else min(int(generator.random() * (no % 8 + 1) + shift), no % 8) / 10
+        name: generator.gauss(shift, 1) if no % 8 == 7 else stepped(no % 8)
         for no, name in enumerate(FEATURES)
     }
 
@@ -198,7 +204,8 @@ def write_all(folder):
     generator = random.Random(11)
     counts = ("missing_values_count", "schema_errors", "n_drifted_features")
     measurements = {
-        name: "bigint" if name in counts else "boolean" if name.endswith("detected") else "double" for name in MEASUREMENTS
+        name: "bigint" if name in counts else "boolean" if name.endswith("detected") else "double"
+        for name in MEASUREMENTS
     }
     legacy = {"logged_at": "string", "job_description_length": "double", "days_open": "double", "entry_no": "bigint"}
     runs = {
@@ -218,7 +225,10 @@ def write_all(folder):
         "test_matrix": (rows.MATRIX, matrix(generator, 19)),
         "prediction_log": (rows.LOG, prediction_log(generator)),
         "legacy_log": (legacy, [{**row, "job_description_length": NAN} for row in prediction_log(generator, 30)]),
-        "monitor_runs": ({"monitor_id": "bigint", "run_timestamp": "timestamp_ntz", **measurements}, monitor_runs(generator)),
+        "monitor_runs": (
+            {"monitor_id": "bigint", "run_timestamp": "timestamp_ntz", **measurements},
+            monitor_runs(generator),
+        ),
         "model_runs": (runs, model_runs(generator)),
         "fold_predictions": (folds, fold_predictions(generator)),
     }

@@ -5,7 +5,11 @@ import re
 from unittest import mock
 
 # Joins of all pairs, Python on the executors, and windows without a partition.
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|windowspecdefinition\((specified|\w+#\w+ (ASC|DESC))")
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin"
+    r"|EvalPython|InPandas|InArrow"
+    r"|windowspecdefinition\((specified|\w+#\w+ (ASC|DESC))"
+)
 
 
 def physical_plan(df) -> str:

@@ -27,7 +27,8 @@ def largest_partition_share(df):
 @pytest.mark.usefixtures("as_at_scale")
 def test_running_totals_cross_range_borders_and_keep_null_groups(spark):
     generator = random.Random(1)
-    rows = [{"g": generator.choice(["hot"] * 8 + ["cold", None]), "i": i, "w": generator.randrange(9)} for i in range(900)]
+    groups = ["hot"] * 8 + ["cold", None]
+    rows = [{"g": generator.choice(groups), "i": i, "w": generator.randrange(9)} for i in range(900)]
     table = frame(spark, {"g": "string", "i": "bigint", "w": "bigint"}, rows)
     result = SortedRanges(table, ["g"], ["i"]).running_totals("w").orderBy("i").collect()
     for group in ("hot", "cold", None):
@@ -45,7 +46,8 @@ def test_one_group_is_ranked_by_many_tasks(spark):
 
 def test_top_rows_of_a_group_are_cut_down_before_the_shuffle(spark):
     top = top_per_group(spark.range(1000).withColumn("g", F.col("id") % 2), ["g"], [F.desc("id")], 2)
-    assert sorted((row.g, row.rank_no, row.id) for row in top.collect()) == [(0, 1, 998), (0, 2, 996), (1, 1, 999), (1, 2, 997)]
+    found = {(row.g, row.rank_no): row.id for row in top.collect()}
+    assert found == {(0, 1): 998, (0, 2): 996, (1, 1): 999, (1, 2): 997}
     assert "row_number(), 2, Partial" in physical_plan(top)
 
 
@@ -82,7 +84,8 @@ def test_distributions_match_pandas(spark):
     values = pd.Series([*generator.lognormal(size=700) + 1e6, *[1e6 + 1] * 400])
     table = column(spark, "double", [*values, None, math.nan, math.inf])
     found = Distribution.of(table, as_numbers(["v"])).describe({"low": 0.0, "p37": 0.37, "p99": 0.99}).first()
-    assert (found.n_rows, found.n_missing, found.n_infinite, found.n_values, found.n_distinct) == (1103, 2, 1, 1100, 701)
+    assert (found.n_rows, found.n_missing, found.n_infinite) == (1103, 2, 1)
+    assert (found.n_values, found.n_distinct) == (1100, 701)
     assert [found.low, found.p37, found.p99] == pytest.approx(list(values.quantile([0, 0.37, 0.99])), rel=1e-14)
     expected = [values.mean(), values.std(), values.skew(), values.kurt()]
     assert [found.mean_value, found.std_value, found.skew, found.excess_kurtosis] == pytest.approx(expected, rel=1e-7)

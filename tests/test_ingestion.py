@@ -55,7 +55,8 @@ def test_each_file_is_judged_on_its_own(spark, workspace):
         "too_short": ("invalid", 99, 1, 0),
         "faulty": ("invalid", 100, 4, 0),
     }
-    assert report["faulty"].failures == ["between:salary_usd", "in_set:remote_ratio", "not_null:job_title", "unique:job_id"]
+    failures = report["faulty"].failures
+    assert failures == ["between:salary_usd", "in_set:remote_ratio", "not_null:job_title", "unique:job_id"]
 
     stamps = {(name, row.batch_id, row.ingested_at) for name, row in report.items() if row.batch_id or row.ingested_at}
     stored = workspace.postings.read(spark)
@@ -101,14 +102,16 @@ def test_lines_are_numbered_in_order_when_a_file_is_read_in_many_splits(spark, c
 
 def test_a_plain_csv_gets_inferred_types_and_tidy_names(spark, tmp_path):
     (tmp_path / "pay.csv").write_text(' Job Title ,Pay\n"Chief ""Data"", Officer",7\n')
-    assert read_csv(spark, str(tmp_path / "pay.csv")).first().asDict() == {"job_title": 'Chief "Data", Officer', "pay": 7}
+    [row] = read_csv(spark, str(tmp_path / "pay.csv")).collect()
+    assert row.asDict() == {"job_title": 'Chief "Data", Officer', "pay": 7}
     (tmp_path / "empty.csv").write_text("a,b\n")
     with pytest.raises(ValueError, match="no rows"):
         read_csv(spark, str(tmp_path / "empty.csv"))
 
 
 def test_staging_returns_any_text_unchanged(spark, tmp_path):
-    texts = ['"', '""', '"a"', "a,b", "\\", '\\"', " a\t", " ", "\n", "\r", "a\r\nb", "a\r", "#a", "null", "NaN", "\0", "a\0b"]
+    texts = ['"', '""', '"a"', "a,b", "\\", '\\"', " a\t", " ", "\n", "\r", "a\r\nb", "a\r"]
+    texts += ["#a", "null", "NaN", "\0", "a\0b"]
     texts += [chr(0xFEFF) + "a", chr(0x2028), "\N{ROCKET}" * 100_000, None]
     for table in (column(spark, "string", texts), column(spark, "string", texts).select("v", "i")):
         write_staging(table, str(tmp_path / "staging"))
@@ -156,7 +159,8 @@ def test_rules_count_offending_rows_and_skip_absent_columns(spark):
     )
     table = column(spark, "string", ["4999", "5000", "1000000", "1000001", None, None, "abc", "5000"])
     results = validation.run_suite(table, suite)
-    assert {row.rule_name: (row.unexpected_count, row.unexpected_percent, row.success) for row in results.collect()} == {
+    found = {row.rule_name: (row.unexpected_count, row.unexpected_percent, row.success) for row in results.collect()}
+    assert found == {
         "between": (3, 37.5, False),
         "not_null": (None, None, None),
         "unique": (4, 50.0, False),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.rows import LOG, at, column, frame, write_parquet
 from wagemill.operators import dashboard, drift
 from wagemill.operators.alerts import MEASUREMENTS, with_alerts
@@ -46,7 +46,8 @@ def test_the_baseline_size_picks_the_kind_of_test(spark, n_rows, test_name):
 
 @pytest.mark.usefixtures("as_at_scale")
 def test_drift_is_the_same_when_a_column_spans_many_ranges(spark, odd_dir):
-    assert_matches_sql(monitoring.drift_wasserstein(spark, odd_dir), connect(odd_dir), monitoring_sql.WASSERSTEIN_DISTANCES)
+    distances = monitoring.drift_wasserstein(spark, odd_dir)
+    assert_matches_sql(distances, connect(odd_dir), monitoring_sql.WASSERSTEIN_DISTANCES)
 
 
 def test_an_alert_gives_its_reasons_in_order(spark):
@@ -71,14 +72,15 @@ def test_the_window_keeps_a_row_exactly_seven_days_old(spark):
 
 def test_each_monitor_run_is_recorded_but_only_drift_raises_an_alert(spark, odd_dir, workspace):
     baseline, drifted = read_table(spark, odd_dir, "train_matrix"), read_table(spark, odd_dir, "prediction_log")
-    unchanged = baseline.withColumnRenamed("salary_usd", "predicted_salary").withColumn("logged_at", F.lit("2025-03-01"))
+    unchanged = baseline.withColumnRenamed("salary_usd", "predicted_salary")
+    unchanged = unchanged.withColumn("logged_at", F.lit("2025-03-01"))
     assert monitor(baseline, drifted.withColumn("logged_at", F.lit("never")), workspace).isEmpty()
     assert not Path(workspace.root).exists()
     assert monitor(baseline, unchanged, workspace).first().status == "HEALTHY"
     assert not Path(workspace.alerts).exists()
 
     metrics = monitor(baseline, drifted, workspace).first()
-    [alert] = [json.loads(line) for path in Path(workspace.alerts).glob("*.json") for line in path.read_text().splitlines()]
+    [alert] = [json.loads(line.value) for line in spark.read.text(workspace.alerts).collect()]
     assert alert["alert_message"] == metrics.notes and "Retraining" in alert["action"] and alert["timestamp"]
     assert alert["metrics"] == {name: metrics[name] for name in MEASUREMENTS}
     assert len(json.loads(Path(workspace.report("data_quality")).read_text())["columns"]) == 44
@@ -94,7 +96,7 @@ def test_a_backfill_replaces_its_own_days_and_keeps_the_others(spark, odd_dir, w
     for days in (["2025-03-01", "2025-03-20"], ["2025-03-20", "2025-03-20", "2025-03-21"]):
         backfill(baseline, frame(spark, LOG, [{"logged_at": day} for day in days]), workspace)
     stored = spark.read.parquet(workspace.path("monitor_history")).select("day", "n_current_rows")
-    assert sorted(map(tuple, stored.collect())) == [(date(2025, 3, 1), 1), (date(2025, 3, 20), 2), (date(2025, 3, 21), 3)]
+    assert_same_rows(stored.collect(), [(date(2025, 3, 1), 1), (date(2025, 3, 20), 2), (date(2025, 3, 21), 3)])
 
 
 def test_the_dashboard_takes_any_time_range(spark, odd_dir):

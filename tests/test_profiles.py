@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from wagemill.sources.tables import read_table
 
 def present_values(spark, data_dir):
     postings = read_table(spark, data_dir, "postings").toArrow().to_pydict()
-    return {name: [value for value in values if value is not None and value == value] for name, values in postings.items()}
+    return {name: [value for value in values if pd.notna(value)] for name, values in postings.items()}
 
 
 def test_estimated_quartiles_are_within_their_rank_error(spark, data_dir):
@@ -32,7 +33,8 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, data_dir):
         for fraction, estimate in ((0.25, row.q1), (0.5, row.q2), (0.75, row.q3)):
             assert (values < estimate).sum() <= (fraction + 0.001) * len(values) + 1
             assert (values <= estimate).sum() >= (fraction - 0.001) * len(values) - 1
-        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
+        reach = 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == (row.q1 - reach, row.q3 + reach)
 
 
 def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):
@@ -47,7 +49,7 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):
 def test_repeats_and_partitioning_do_not_move_a_distinct_estimate(spark):
     once = spark.range(200_000).withColumn("nothing", F.lit(None).cast("string"))
     repeated = once.unionByName(once).repartition(5)
-    first, second = ({row[0]: row[2] for row in sketches.approx_distinct_counts(df).collect()} for df in (once, repeated))
+    first, second = (dict(sketches.approx_distinct_counts(df).drop("n_values").collect()) for df in (once, repeated))
     assert first == second == {"id": pytest.approx(200_000, rel=0.03), "nothing": 0}
 
 
@@ -86,7 +88,8 @@ def test_estimated_medians_are_within_one_percent_of_the_middle(spark, data_dir)
 def test_estimated_drift_is_close_to_the_exact_score(spark, data_dir):
     exact = connect(data_dir).sql(monitoring_sql.WASSERSTEIN_DISTANCES).fetchall()
     estimates = monitoring.approx_drift_wasserstein(spark, data_dir).collect()
-    assert {row[:3]: row.approx_score for row in estimates} == pytest.approx({row[:3]: row[4] for row in exact}, rel=0.02, abs=0.01)
+    expected = {row[:3]: row[4] for row in exact}
+    assert {row[:3]: row.approx_score for row in estimates} == pytest.approx(expected, rel=0.02, abs=0.01)
 
 
 def test_estimated_drift_sees_a_single_far_outlier(spark):
@@ -99,7 +102,8 @@ def test_estimated_drift_sees_a_single_far_outlier(spark):
 def test_a_constant_column_has_no_correlation(spark):
     table = spark.range(0, 999, numPartitions=7).withColumn("flat", F.lit(0.1))
     correlations = {row[:2]: row.correlation for row in profiling.correlation_matrix(table, ["id", "flat"]).collect()}
-    assert correlations == {("id", "id"): pytest.approx(1), ("id", "flat"): None, ("flat", "id"): None, ("flat", "flat"): None}
+    assert correlations.pop(("id", "id")) == pytest.approx(1)
+    assert correlations == {("id", "flat"): None, ("flat", "id"): None, ("flat", "flat"): None}
 
 
 def test_the_full_profile_guesses_kinds_and_warns(spark, tmp_path):

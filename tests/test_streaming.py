@@ -97,7 +97,10 @@ def test_serving(spark, odd_dir, small_model, workspace, tmp_path):
     reasons = rejected.select("request_id", "status").collect()
     assert_same_rows(
         job.responses().collect(),
-        [(row.request_id, "ok", row.from_cache, row.answered_at, estimates[row.request_id], small_model.version) for row in answers]
+        [
+            (row.request_id, "ok", row.from_cache, row.answered_at, estimates[row.request_id], small_model.version)
+            for row in answers
+        ]
         + [(*reason, None, None, None, None) for reason in reasons],
     )
     assert_same_rows(job.rejections().select("request_id", "reason").collect(), reasons)
@@ -110,7 +113,8 @@ def test_serving(spark, odd_dir, small_model, workspace, tmp_path):
 def test_entries_outlive_midnight_and_a_new_model_but_yield_to_a_late_request(spark, small_model, workspace, tmp_path):
     def deliver(request_id, minutes_from_midnight, version):
         row = {"request_id": request_id, "request_ts": at(7200 + 60 * minutes_from_midnight)}
-        write_parquet(tmp_path / "in" / f"{request_id}.parquet", BODIES, [{**row, "body": json.dumps(request_fields())}])
+        row["body"] = json.dumps(request_fields())
+        write_parquet(tmp_path / "in" / f"{request_id}.parquet", BODIES, [row])
         job = ServingStream(spark, workspace, replace(small_model, version=version)).catch_up(str(tmp_path / "in"))
         responses = {row.request_id: (row.from_cache, row.model_version) for row in job.responses().collect()}
         return responses, sorted(row.entry_no for row in read_log(spark, workspace.drift_log).collect())

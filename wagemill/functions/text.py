@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # Every code point with the Unicode property White_Space. Spark's plain trim knows only the space.
 _WHITE_SPACE_POINTS = (
     *range(0x0009, 0x000E),
-    *(0x0020, 0x0085, 0x00A0, 0x1680),
+    0x0020, 0x0085, 0x00A0, 0x1680,
     *range(0x2000, 0x200B),
-    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 

@@ -13,8 +13,8 @@ from wagemill.functions.numbers import nan_to_null
 
 
 def as_numbers(names: Iterable[str]) -> dict[str, Column]:
-    """The named columns as doubles with NaN made null, ready for :func:`count_values`."""
-    return {name: nan_to_null(F.col(name).cast("double")) for name in names}
+    """The named columns as doubles, ready for :func:`count_values`."""
+    return {name: F.col(name).cast("double") for name in names}
 
 
 def as_texts(names: Iterable[str]) -> dict[str, Column]:
@@ -23,30 +23,28 @@ def as_texts(names: Iterable[str]) -> dict[str, Column]:
 
 
 def aggregate_cells(
-    df: DataFrame, columns: Mapping[str, Column], by: Sequence[str], aggregates: Mapping[str, Column]
+    df: DataFrame, columns: Mapping[str, Column], by: Sequence[Column | str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
     """Aggregate the cells of several columns of one type in a single pass, per ``column_name`` and ``by``.
 
-    Both ``by`` and ``aggregates`` can refer to a cell as ``value``, and to the other columns of its row.
+    Both ``by`` and ``aggregates`` can refer to a cell's ``value``, in which NaN is made null, to the
+    ``column_no`` of its column, and to the other columns of its row.
     """
-    cells = df.withColumn("_cells", F.array(*columns.values())).drop("value")
-    # Positions are cheaper to hash and to shuffle than names, which are put back afterwards.
-    grouped = cells.select("*", F.posexplode("_cells").alias("_position", "value")).groupBy("_position", *by)
-    result = grouped.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-    return result.select(F.get(F.lit(list(columns)), "_position").alias("column_name"), *by, *aggregates)
-
-
-def count_values(
-    df: DataFrame,
-    columns: Mapping[str, Column],
-    by: Sequence[str] = (),
-    counters: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Count each value of each column, nulls too, within the groups of ``by``.
+    cells = (
+        df.withColumn("_cells", F.array(*columns.values()))
+        .drop("column_no", "value")
+        .select("*", F.posexplode("_cells").alias("column_no", "value"))
+    )
+    if dict(cells.dtypes)["value"] == "double":
+        cells = cells.withColumn("value", nan_to_null(F.col("value")))
+    # Numbers are cheaper to hash and to shuffle than names, which are put back afterwards.
+    result = cells.groupBy("column_no", *by).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return result.select(F.get(F.lit(list(columns)), "column_no").alias("column_name"), *result.columns[1:])
 
-    ``counters`` replaces the plain count ``n`` by other counting aggregates.
-    """
-    return aggregate_cells(df, columns, [*by, "value"], counters or {"n": F.count("*")})
+
+def count_values(df: DataFrame, columns: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Count each value of each column within the groups of ``by``. Null and NaN are counted as null."""
+    return aggregate_cells(df, columns, [*by, "value"], {"n": F.count("*")})
 
 
 def with_every_column(counts: DataFrame, names: Iterable[str]) -> DataFrame:

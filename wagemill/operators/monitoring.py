@@ -78,7 +78,7 @@ def monitor_metrics(drift: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_alerts(metrics.filter(F.least("n_reference_rows", "n_current_rows") > 0)).select(
         *by,
         F.when(F.col("alert_triggered"), "DRIFT_DETECTED").otherwise("HEALTHY").alias("status"),
-        *("n_reference_rows", "n_current_rows", *MEASUREMENTS, "alert_triggered"),
+        "n_reference_rows", "n_current_rows", *MEASUREMENTS, "alert_triggered",
         F.col("alert_message").alias("notes"),
     )
 

@@ -35,7 +35,7 @@ def salary_histograms(postings: DataFrame, bin_counts: Sequence[int] = (10, 30,
 def salary_box_stats(postings: DataFrame) -> DataFrame:
     """Quartiles, whiskers, mean and population deviation of salary and of log salary."""
     return _box_plots(postings).select(
-        *("measure", "n_values", "q1", "q2", "q3", "lower_whisker", "upper_whisker", "mean_value"),
+        "measure", "n_values", "q1", "q2", "q3", "lower_whisker", "upper_whisker", "mean_value",
         F.col("population_std").alias("std_value"),
     )
 
@@ -49,7 +49,7 @@ def salary_outliers(postings: DataFrame) -> DataFrame:
     )
     reduction = F.when(on_log_scale, F.col("raw_outliers") - n_outliers)
     return both.select(F.inline("boxes"), "raw_outliers").select(
-        *("measure", "lower_fence", "upper_fence"),
+        "measure", "lower_fence", "upper_fence",
         F.when(on_log_scale, F.expm1("lower_fence")).otherwise(F.col("lower_fence")).alias("lower_usd"),
         F.when(on_log_scale, F.expm1("upper_fence")).otherwise(F.col("upper_fence")).alias("upper_usd"),
         "n_outliers",
@@ -69,7 +69,7 @@ def salary_density(postings: DataFrame, n_points: int = 200) -> DataFrame:
         .filter(F.col("n_distinct") > 1)
         .withColumn("bandwidth", _BANDWIDTH_FACTOR * spread * F.pow("n_values", -0.2))
         .select(
-            *("column_name", "n_values", "bandwidth"),
+            "column_name", "n_values", "bandwidth",
             (F.col("min_value") - 2 * bandwidth).alias("start"),
             ((F.col("max_value") - F.col("min_value") + 4 * bandwidth) / (n_points - 1)).alias("step"),
         )
@@ -110,7 +110,7 @@ def _box_plots(postings: DataFrame) -> DataFrame:
     distribution = Distribution(_counts_on_both_scales(postings))
     lower, upper = fences(F.col("q1"), F.col("q3"), FENCE_FACTOR)
     summary = distribution.describe().select(
-        *("column_name", "n_rows", "n_values", "q1", "q2", "q3", "mean_value", "population_std"),
+        "column_name", "n_rows", "n_values", "q1", "q2", "q3", "mean_value", "population_std",
         lower.alias("lower_fence"),
         upper.alias("upper_fence"),
     )

@@ -1,21 +1,24 @@
 """Estimates from mergeable sketches: one pass, and a shuffle that doesn't grow with the distinct values."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.numbers import fences, finite
 from wagemill.operators.cleaning import nans_to_nulls
 from wagemill.operators.counts import aggregate_columns
 from wagemill.operators.distributions import FENCE_FACTOR, QUARTILES
+from wagemill.session import shuffle_partitions
+
+_SKETCHES_PER_CORE = 2
 
 
 def approx_quartile_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per column: ``n_values``, quartiles within ``rank_error`` of their rank, and the outlier fences."""
     accuracy = math.ceil(2 / rank_error)
-    sketched = aggregate_columns(
+    sketched = _sketch_columns(
         df.select(*[finite(F.col(name)).alias(name) for name in columns]),
         n_values=F.count,
         quartiles=lambda values: F.percentile_approx(values, list(QUARTILES.values()), accuracy),
@@ -31,7 +34,7 @@ def approx_distinct_counts(df: DataFrame, log2_entries: int = 14) -> DataFrame:
     A theta sketch keeps the smallest hashes, so neither the order of rows nor repeats move the estimate.
     It would skip empty strings, which is why it is given hashes of the values.
     """
-    return aggregate_columns(
+    return _sketch_columns(
         nans_to_nulls(df),
         n_values=F.count,
         approx_distinct=lambda values: F.theta_sketch_estimate(
@@ -51,7 +54,7 @@ def approx_frequent_values(
     most = math.ceil(1 / (min_share - count_error))
     # A frequent-items sketch errs by under 3.5 / capacity, which this keeps below half the allowance.
     capacity = math.ceil(8 / count_error)
-    sketched = aggregate_columns(
+    sketched = _sketch_columns(
         df.select(*columns),
         n_values=F.count,
         frequent=lambda values: F.call_function("approx_top_k", values, F.lit(most + 1), F.lit(capacity)),
@@ -74,3 +77,9 @@ def approx_median_by(df: DataFrame, group: str, column: str, rank_error: float =
             F.percentile_approx(F.col(column).cast("double"), 0.5, math.ceil(1 / rank_error)).alias("approx_median"),
         )
     )
+
+
+def _sketch_columns(df: DataFrame, **sketches: Callable[[Column], Column]) -> DataFrame:
+    """One task merges the sketches of all others, so their number follows the cluster and not the data."""
+    n_sketches = _SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    return aggregate_columns(df.coalesce(max(n_sketches, shuffle_partitions(df.sparkSession))), **sketches)

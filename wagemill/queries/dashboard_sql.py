@@ -4,7 +4,9 @@ from wagemill.queries.shared_sql import finite, not_nan, stacked
 
 _SHARE = finite("feature_drift_share")
 _SCORE = finite("prediction_drift_score")
-_CURVES = ("data_quality_score", "missing_values_count", "missing_per_100", "feature_drift_share", "prediction_drift_score")
+_CURVES = (
+    "data_quality_score", "missing_values_count", "missing_per_100", "feature_drift_share", "prediction_drift_score"
+)
 _GAUGES = ("data_quality_score", "prediction_drift_score", "n_drifted_features")
 _RUN = "monitor_id, run_timestamp, "
 
@@ -15,8 +17,10 @@ def _as_written(number: str) -> str:
 
 ALERT_MESSAGE = f"""
 coalesce('DRIFT ALERT | ' || nullif(concat_ws(' | ',
-    CASE WHEN {_SHARE} > 0.30 THEN 'Feature drift share ' || round({_as_written(_SHARE)} * 100, 1) || '% > threshold 30.0%' END,
-    CASE WHEN {_SCORE} > 0.15 THEN 'Prediction drift score ' || round({_as_written(_SCORE)}, 4) || ' > threshold 0.15' END,
+    CASE WHEN {_SHARE} > 0.30
+        THEN 'Feature drift share ' || round({_as_written(_SHARE)} * 100, 1) || '% > threshold 30.0%' END,
+    CASE WHEN {_SCORE} > 0.15
+        THEN 'Prediction drift score ' || round({_as_written(_SCORE)}, 4) || ' > threshold 0.15' END,
     CASE WHEN missing_values_count > 0 THEN 'Missing values detected: ' || missing_values_count END
 ), ''), 'healthy')"""
 

@@ -59,7 +59,8 @@ SELECT *, len(missing_names) + len(extra_names) = 0 AS success FROM differences
 
 INFERRED_TYPES = f"""
 WITH {_PARSED_LINES},
-header_fields AS (SELECT file_name, unnest(header) AS column_name, generate_subscripts(header, 1) AS field_no FROM headers),
+header_fields AS (SELECT file_name, unnest(header) AS column_name, generate_subscripts(header, 1) AS field_no
+    FROM headers),
 cells AS (
     SELECT file_name, field_no, column_name, line_no, nullif(fields[field_no], '') AS v
     FROM header_fields LEFT JOIN (SELECT * FROM records WHERE NOT malformed) USING (file_name)

@@ -16,9 +16,9 @@ def explore_job(spark: SparkSession, data_dir: str, excluded_location: str = "Yt
     """The analyst's table: all but one location, with tidied text, labelled codes and derived measures."""
     postings = exclude_value(read_table(spark, data_dir, "postings"), "company_location", excluded_location)
     return analyst_view(postings).select(
-        *("row_no", "job_title", "employee_residence", "same_country", "days_open"),
-        *("salary_usd", "log_salary", "salary_per_year_exp"),
-        *("experience_label", "employment_label", "remote_type", "skills_list", "num_skills"),
+        "row_no", "job_title", "employee_residence", "same_country", "days_open",
+        "salary_usd", "log_salary", "salary_per_year_exp",
+        "experience_label", "employment_label", "remote_type", "skills_list", "num_skills",
     )
 
 

@@ -117,9 +117,11 @@ counted AS (
     SELECT measure, lower_fence, upper_fence, count(*) FILTER (v < lower_fence OR v > upper_fence) AS n_outliers
     FROM scales JOIN boxes USING (measure) GROUP BY ALL
 ),
-compared AS (SELECT *, measure = 'log_salary' AS logged, max(if(measure = 'salary_usd', n_outliers, 0)) OVER () AS raw FROM counted)
+compared AS (SELECT *, measure = 'log_salary' AS logged,
+    max(if(measure = 'salary_usd', n_outliers, 0)) OVER () AS raw FROM counted)
 SELECT measure, lower_fence, upper_fence,
-    if(logged, exp(lower_fence) - 1, lower_fence) AS lower_usd, if(logged, exp(upper_fence) - 1, upper_fence) AS upper_usd,
+    if(logged, exp(lower_fence) - 1, lower_fence) AS lower_usd,
+        if(logged, exp(upper_fence) - 1, upper_fence) AS upper_usd,
     n_outliers, 100 * n_outliers / (SELECT count(*) FROM postings) AS outlier_percent,
     if(logged, raw - n_outliers, NULL) AS reduction, 100 * reduction / nullif(raw, 0) AS reduction_percent
 FROM compared
@@ -144,7 +146,8 @@ points AS (
     FROM (SELECT *, unnest(range(200))::INT AS point_no FROM fit WHERE low < high)
 ),
 curve AS (
-    SELECT *, (SELECT avg(exp(-pow((salary - v) / bandwidth, 2) / 2)) FROM salaries) / bandwidth / sqrt(2 * pi()) AS height
+    SELECT *, (SELECT avg(exp(-pow((salary - v) / bandwidth, 2) / 2)) FROM salaries)
+        / bandwidth / sqrt(2 * pi()) AS height
     FROM points
 )
 SELECT point_no, salary, bandwidth, if(height < 1e-15, 0, height) AS density FROM curve

@@ -104,8 +104,8 @@ def monitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that the monitor would have recorded at the end of each logged day."""
     history = backfill(_baseline(spark, data_dir), _log(spark, data_dir), Workspace.scratch(spark, "backfill"))
     return history.select(
-        *("run_day", "n_current_rows", "data_quality_score", "missing_values_count"),
-        *("n_drifted_features", "feature_drift_share", "prediction_drift_score", "alert_triggered"),
+        "run_day", "n_current_rows", "data_quality_score", "missing_values_count",
+        "n_drifted_features", "feature_drift_share", "prediction_drift_score", "alert_triggered",
     )
 
 

@@ -41,7 +41,8 @@ _COLUMNS_WITH_GAPS = "len(list_filter(gaps, lambda n: n > 0))"
 _QUALITY_SCORE = f"if(n_rows = 0, 1, round_even(10000 * (22 * n_rows - {_MISSING_CELLS}) / (22 * n_rows), 0) / 10000)"
 
 OVERALL_QUALITY = " UNION ALL ".join(
-    f"""SELECT '{side}' AS side, n_rows, {_MISSING_CELLS} AS missing_cells, {_COLUMNS_WITH_GAPS} AS columns_with_missing,
+    f"""SELECT '{side}' AS side, n_rows, {_MISSING_CELLS} AS missing_cells,
+        {_COLUMNS_WITH_GAPS} AS columns_with_missing,
         len(list_filter(value_counts, lambda n: n = 0)) AS empty_columns,
         len(list_filter(value_counts, lambda n: n = 1)) AS constant_columns,
         n_rows - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(map(not_nan, MONITORED_COLUMNS))} FROM {table}))
@@ -69,12 +70,14 @@ def _tests(current: str) -> str:
     """Every test for every column, as the table ``tests``. ``current`` names each row's window in ``w``."""
     return f"""
     current_rows AS MATERIALIZED ({current}),
-    window_columns AS (SELECT w, unnest({list(MONITORED_COLUMNS)}) AS column_name FROM (SELECT DISTINCT w FROM current_rows)),
+    window_columns AS (SELECT w, unnest({list(MONITORED_COLUMNS)}) AS column_name
+        FROM (SELECT DISTINCT w FROM current_rows)),
     baseline_cells AS ({stacked("train_matrix", MONITORED_COLUMNS, finite("{}"))}),
     counts AS (
         SELECT w, column_name, v, sum(r) AS r, sum(c) AS c FROM (
             SELECT w, column_name, v, r, 0 AS c
-            FROM (SELECT column_name, v, count(*) AS r FROM baseline_cells GROUP BY ALL) JOIN window_columns USING (column_name)
+            FROM (SELECT column_name, v, count(*) AS r FROM baseline_cells GROUP BY ALL)
+                JOIN window_columns USING (column_name)
             UNION ALL SELECT *, 0, 1 FROM ({stacked("current_rows", MONITORED_COLUMNS, finite("{}"), "w, ")})
         ) WHERE v IS NOT NULL GROUP BY ALL
     ),
@@ -86,8 +89,10 @@ def _tests(current: str) -> str:
     ),
     measured AS (
         SELECT w, column_name, sum(r)::BIGINT AS n_ref, sum(c)::BIGINT AS n_cur, count(*) AS n_distinct,
-            coalesce(sum(gap * step), 0) AS distance, max(gap) AS ks, ks * sqrt(n_ref * n_cur / (n_ref + n_cur)) AS ks_scaled,
-            sqrt(greatest(sum(if(p > 0, p * ln(2 * p / (p + q)), 0) + if(q > 0, q * ln(2 * q / (p + q)), 0)) / 2, 0)) AS js,
+            coalesce(sum(gap * step), 0) AS distance, max(gap) AS ks,
+                ks * sqrt(n_ref * n_cur / (n_ref + n_cur)) AS ks_scaled,
+            sqrt(greatest(sum(if(p > 0, p * ln(2 * p / (p + q)), 0)
+                + if(q > 0, q * ln(2 * q / (p + q)), 0)) / 2, 0)) AS js,
             if(min(r) = 0, NULL, n_cur * sum(pow(q - p, 2) / p)) AS chi,
             arg_max(p, v) AS share_ref, arg_max(q, v) AS share_cur, arg_max(r + c, v) / (n_ref + n_cur) AS pooled,
             if(n_distinct = 1, 0, (share_cur - share_ref) / sqrt(pooled * (1 - pooled) * (1 / n_ref + 1 / n_cur))) AS z
@@ -103,7 +108,8 @@ def _tests(current: str) -> str:
         LEFT JOIN (SELECT column_name, stddev_pop(v) AS deviation FROM baseline_cells GROUP BY ALL) USING (column_name)
     ),
     tests AS (
-        SELECT * REPLACE (coalesce(n_ref, 0) AS n_ref, coalesce(n_cur, 0) AS n_cur, coalesce(n_distinct, 0) AS n_distinct),
+        SELECT * REPLACE (coalesce(n_ref, 0) AS n_ref, coalesce(n_cur, 0) AS n_cur,
+            coalesce(n_distinct, 0) AS n_distinct),
             if(ks_tail >= 1e-9, ks_tail, 0) AS ks_p, if(chi_tail >= 1e-9, chi_tail, 0) AS chi_p,
             if(z_tail >= 1e-9, z_tail, 0) AS z_p
         FROM window_columns LEFT JOIN tails USING (w, column_name)
@@ -148,7 +154,8 @@ def _monitor_metrics(current: str) -> str:
     return f"""
     WITH {_chosen_tests(current)},
     drift AS (
-        SELECT w, count(*) FILTER (drifted) AS n_drifted_features, round(n_drifted_features / 22, 4) AS feature_drift_share,
+        SELECT w, count(*) FILTER (drifted) AS n_drifted_features,
+            round(n_drifted_features / 22, 4) AS feature_drift_share,
             max(score) FILTER (column_name = 'salary_usd') AS prediction_drift_score,
             max(drifted) FILTER (column_name = 'salary_usd') AS prediction_drift_detected
         FROM chosen GROUP BY w
@@ -156,7 +163,8 @@ def _monitor_metrics(current: str) -> str:
     metrics AS (
         SELECT w, (SELECT count(*) FROM train_matrix) AS n_reference_rows, n_rows AS n_current_rows,
             {_QUALITY_SCORE} AS data_quality_score, {_MISSING_CELLS} AS missing_values_count,
-            {_COLUMNS_WITH_GAPS} AS schema_errors, feature_drift_share >= 0.5 AS feature_drift_detected, drift.* EXCLUDE (w)
+            {_COLUMNS_WITH_GAPS} AS schema_errors, feature_drift_share >= 0.5 AS feature_drift_detected,
+                drift.* EXCLUDE (w)
         FROM (SELECT w, count(*) AS n_rows, {_GAPS} AS gaps FROM current_rows GROUP BY w) JOIN drift USING (w)
     )
     SELECT if(notes = 'healthy', 'HEALTHY', 'DRIFT_DETECTED') AS status, * EXCLUDE (notes),
@@ -193,7 +201,8 @@ _CATEGORIES = ("company_location", "experience_level", "job_title", "industry")
 def _mentions(table: str, skills: str) -> str:
     return f"""SELECT column_name, v, count(*) AS n FROM (
             {stacked(table, _CATEGORIES)}
-            UNION ALL SELECT 'required_skills', nullif({tidied("skill")}, '') FROM (SELECT unnest({skills}) AS skill FROM {table})
+            UNION ALL SELECT 'required_skills', nullif({tidied("skill")}, '')
+                FROM (SELECT unnest({skills}) AS skill FROM {table})
         ) WHERE v IS NOT NULL GROUP BY ALL"""
 
 

@@ -68,7 +68,8 @@ _UPPER_FENCE = "quantile_cont({}, 0.75) + 1.5 * (quantile_cont({}, 0.75) - quant
 MEDIAN_FILLED = _each_number_input("coalesce({}, (SELECT median({}) FROM known), 0)")
 
 CLIPPED = _each_number_input(
-    f"if({{}} IS NULL, NULL, least(greatest({{}}, (SELECT {_LOWER_FENCE} FROM known)), (SELECT {_UPPER_FENCE} FROM known)))"
+    f"""if({{}} IS NULL, NULL,
+        least(greatest({{}}, (SELECT {_LOWER_FENCE} FROM known)), (SELECT {_UPPER_FENCE} FROM known)))"""
 )
 
 STANDARDIZED = _each_number_input(
@@ -89,7 +90,8 @@ WITH vocabulary AS (
 ),
 coded AS (
     SELECT request_id, column_name, if(v IS NULL, NULL, coalesce(learned, -1)) AS code
-    FROM ({stacked("score_requests", GROUPS.categorical, keep="request_id, ")}) LEFT JOIN vocabulary USING (column_name, v)
+    FROM ({stacked("score_requests", GROUPS.categorical, keep="request_id, ")})
+        LEFT JOIN vocabulary USING (column_name, v)
 )
 SELECT request_id, {_CODE_COLUMNS} FROM coded GROUP BY request_id
 """
@@ -119,7 +121,8 @@ def _fitted_state(train_condition: str) -> str:
         FROM texts LEFT JOIN ({_modes("texts")}) USING (column_name)
     ),
     fences AS (
-        SELECT column_name, {_LOWER_FENCE.replace("{}", "v")} AS lower_fence, {_UPPER_FENCE.replace("{}", "v")} AS upper_fence
+        SELECT column_name, {_LOWER_FENCE.replace("{}", "v")} AS lower_fence,
+            {_UPPER_FENCE.replace("{}", "v")} AS upper_fence
         FROM filled_numbers WHERE column_name IN {GROUPS.numeric} GROUP BY column_name
     ),
     vocabulary AS (
@@ -143,7 +146,8 @@ def _fitted_state(train_condition: str) -> str:
 
 
 def _transformed(table: str, key: str) -> str:
-    columns = ", ".join(f"max((x - mean_value) / scale_value) FILTER (feature = '{name}') AS {name}" for name in FEATURES)
+    scaled = "max((x - mean_value) / scale_value)"
+    columns = ", ".join(f"{scaled} FILTER (feature = '{name}') AS {name}" for name in FEATURES)
     return f"""
     SELECT {key}, {columns} FROM (
         SELECT {key}, state.*, least(greatest(coalesce(v, fill_number), lower_fence), upper_fence) AS x
@@ -152,7 +156,8 @@ def _transformed(table: str, key: str) -> str:
         SELECT {key}, state.*, coalesce(code, -1)
         FROM ({stacked(table, GROUPS.categorical, keep=f"{key}, ")}) AS cells
         JOIN state ON feature = cells.column_name || '_encoded'
-        LEFT JOIN vocabulary ON vocabulary.column_name = cells.column_name AND vocabulary.v = coalesce(cells.v, fill_text)
+        LEFT JOIN vocabulary ON vocabulary.column_name = cells.column_name
+            AND vocabulary.v = coalesce(cells.v, fill_text)
     ) GROUP BY {key}"""
 
 

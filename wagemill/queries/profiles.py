@@ -9,7 +9,9 @@ from wagemill.plans.workspace import Workspace
 from wagemill.schema import TARGET, numeric_columns
 from wagemill.sources.tables import read_table
 
-DERIVED_MEASURES = ("log_salary", "salary_per_year_exp", "days_open", "experience_encoded", "same_country", "num_skills")
+DERIVED_MEASURES = (
+    "log_salary", "salary_per_year_exp", "days_open", "experience_encoded", "same_country", "num_skills"
+)
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ CORRELATIONS = f"""
 WITH measures AS (
     SELECT *, CASE WHEN salary_usd >= 0 THEN ln(1 + salary_usd) END AS log_salary,
         salary_usd / nullif(years_experience + 1, 0) AS salary_per_year_exp, {DAYS_OPEN} AS days_open,
-        CASE experience_level WHEN 'EN' THEN 0 WHEN 'MI' THEN 1 WHEN 'SE' THEN 2 WHEN 'EX' THEN 4 END AS experience_encoded,
+        CASE experience_level WHEN 'EN' THEN 0 WHEN 'MI' THEN 1 WHEN 'SE' THEN 2 WHEN 'EX' THEN 4
+            END AS experience_encoded,
         if({stripped("employee_residence")} = company_location, 1, 0) AS same_country,
         len(string_split(required_skills, ', ')) AS num_skills
     FROM postings

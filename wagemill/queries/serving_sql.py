@@ -11,7 +11,8 @@ CACHE_ANSWERS = f"""
 WITH RECURSIVE queued AS MATERIALIZED (
     SELECT request_id, request_ts, dense_rank() OVER (ORDER BY {", ".join(REQUEST_TYPES)}) AS entry,
         row_number() OVER (ORDER BY request_ts, request_id) AS turn,
-        least(request_ts + INTERVAL 1 HOUR, (SELECT min(cleared_at) FROM cache_clears WHERE cleared_at > request_ts)) AS expiry
+        least(request_ts + INTERVAL 1 HOUR,
+            (SELECT min(cleared_at) FROM cache_clears WHERE cleared_at > request_ts)) AS expiry
     FROM ({JUDGED_REQUESTS}) WHERE status = 'ok'
 ),
 links AS MATERIALIZED (
@@ -30,7 +31,8 @@ FROM queued ASOF JOIN (SELECT * FROM queued JOIN misses USING (turn)) AS miss
 """
 
 HOURLY_TRAFFIC = f"""
-SELECT date_trunc('hour', request_ts) AS hour_start, count(*) AS n_requests, count(*) FILTER (status <> 'ok') AS n_rejected,
+SELECT date_trunc('hour', request_ts) AS hour_start, count(*) AS n_requests,
+    count(*) FILTER (status <> 'ok') AS n_rejected,
     count(*) FILTER (from_cache) AS n_hits, count(*) FILTER (NOT from_cache) AS n_misses
 FROM ({JUDGED_REQUESTS}) LEFT JOIN ({CACHE_ANSWERS}) USING (request_id) GROUP BY hour_start
 """

@@ -68,7 +68,8 @@ ENGINEERED_INPUTS = f"""
 """
 
 JUDGED_REQUESTS = f"""
-SELECT * REPLACE (coalesce(salary_currency, 'USD') AS salary_currency, coalesce(required_skills, []) AS required_skills),
+SELECT * REPLACE (coalesce(salary_currency, 'USD') AS salary_currency,
+    coalesce(required_skills, []) AS required_skills),
     coalesce(days_open, {DAYS_OPEN}) AS duration,
     CASE
         WHEN years_experience IS NULL OR remote_ratio IS NULL OR benefits_score IS NULL

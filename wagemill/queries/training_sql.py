@@ -59,7 +59,8 @@ transforms AS (
     ) WHERE list_contains(artifacts, 'preprocessor') ORDER BY rank_no LIMIT 1
 )
 SELECT (SELECT run_id FROM training) AS model_run_id,
-    coalesce((SELECT if(list_contains(artifacts, 'model'), 'model', 'model_file') FROM training), 'local') AS model_source,
+    coalesce((SELECT if(list_contains(artifacts, 'model'), 'model', 'model_file') FROM training), 'local')
+        AS model_source,
     (SELECT run_id FROM transforms) AS preprocessor_run_id,
     coalesce((SELECT origin FROM transforms), 'local') AS preprocessor_source
 """
@@ -67,7 +68,8 @@ SELECT (SELECT run_id FROM training) AS model_run_id,
 RUN_INPUT_VERDICTS = f"""
 SELECT run_id, len(given) AS n_features,
     CASE WHEN len(given) = 0 THEN 'unknown' WHEN given = expected THEN 'match'
-         WHEN len(given) = len(expected) AND list_has_all(given, expected) THEN 'reordered' ELSE 'different' END AS verdict,
+         WHEN len(given) = len(expected) AND list_has_all(given, expected) THEN 'reordered'
+             ELSE 'different' END AS verdict,
     list_sort(list_filter(expected, lambda name: NOT list_contains(given, name))) AS missing_names,
     list_sort(list_distinct(list_filter(given, lambda name: NOT list_contains(expected, name)))) AS extra_names
 FROM (SELECT run_id, list_filter(coalesce(input_features, []), lambda name: name IS NOT NULL) AS given,

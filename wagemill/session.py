@@ -59,6 +59,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before it merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer partitions than there are cores, ahead of costly parsing.
 

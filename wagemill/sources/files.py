@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """Into how many pieces slashes cut the full URI of the path, as Spark reports it for input files."""
     file_system, location = _locate(spark, path)

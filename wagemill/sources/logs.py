@@ -24,7 +24,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     one of its files has. Columns are matched by name, and are null in the files that lack them.
     """
     reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    if files.exists(spark, f"{path}/{_LAYOUT_FILE}"):
+    if files.is_folder(spark, path) and files.exists(spark, f"{path}/{_LAYOUT_FILE}"):
         return reader.schema(ddl(files.read_json(spark, f"{path}/{_LAYOUT_FILE}"))).parquet(path)
     try:
         return reader.parquet(path, mergeSchema=True)

@@ -74,7 +74,8 @@ class JdbcTable:
         return rows.write.format("jdbc").options(**self._options(batchsize="10000", **definition))
 
     def _options(self, **defaults: str) -> dict[str, str]:
-        return {**defaults, "numPartitions": str(self.connections), **self.options, "url": self.url, "dbtable": self.name}
+        target = {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections)}
+        return {**defaults, **self.options, **target}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -44,7 +44,7 @@ class QualityStream(StreamJob):
         missing_cells, columns_with_gaps, score = gap_metrics(F.col("gaps"), F.col("n_rows"))
         self._scores.put_days(
             changed.dropna(subset=[DAY]).select(
-                *(DAY, "n_rows"),
+                DAY, "n_rows",
                 missing_cells.alias("missing_values_count"),
                 columns_with_gaps.alias("schema_errors"),
                 score.alias("data_quality_score"),
