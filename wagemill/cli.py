@@ -23,7 +23,7 @@ from wagemill.session import build_session
 from wagemill.sources.deliveries import read_csv, read_delivery_lines
 from wagemill.sources.files import as_records
 from wagemill.sources.logs import read_log
-from wagemill.sources.tables import ParquetTable
+from wagemill.sources.tables import JdbcTable, ParquetTable
 from wagemill.streaming.job import StreamJob
 from wagemill.streaming.monitoring import DriftStream, QualityStream
 from wagemill.streaming.postings import CleanPostingsStream
@@ -32,6 +32,9 @@ from wagemill.streaming.serving import ServingStream
 
 logger = logging.getLogger(__name__)
 
+# Spark settings with this prefix, such as spark.wagemill.jdbc.user, are options of the database connection.
+JDBC_SETTINGS = "spark.wagemill.jdbc."
+
 Outcome = dict[str, Any]
 Command = Callable[[SparkSession, Workspace, Namespace], Outcome]
 
@@ -46,7 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wagemill").setLevel(logging.INFO)
     try:
-        outcome = args.command(build_session(args.master), Workspace(args.workspace), args)
+        spark = build_session(args.master)
+        outcome = args.command(spark, _workspace(spark, args), args)
     except (JobFailed, FileNotFoundError, ValueError) as error:
         logger.error("%s: %s", type(error).__name__, error)
         return 1
@@ -162,6 +166,18 @@ def _follow(job: StreamJob, args: Namespace) -> Outcome:
     return {"folder": job.folder}
 
 
+def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
+    if args.database is None:
+        return Workspace(args.workspace)
+    settings = spark.conf.getAll.items()
+    options = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
+    return Workspace(
+        args.workspace,
+        postings_store=JdbcTable(args.database, "postings", split_by="row_no", options=options),
+        metrics_store=JdbcTable(args.database, "monitor_runs", options=options),
+    )
+
+
 def _suite(args: Namespace) -> Suite:
     return replace(POSTING_SUITE, max_rows=args.max_rows)
 
@@ -229,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         subparser.add_argument("--workspace", required=True, help="the folder that holds the jobs' outputs")
         subparser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        subparser.add_argument("--database", help="a JDBC URL, to keep the postings and monitor runs there")
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser

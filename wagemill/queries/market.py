@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagemill.operators import market, salary_shape
 from wagemill.operators.counts import as_texts
 from wagemill.operators.features import analyst_view, exclude_value
+from wagemill.operators.profiling import preview
 from wagemill.plans.reports import write_market_overview
 from wagemill.plans.workspace import Workspace
 from wagemill.sources.tables import read_table
@@ -28,6 +29,11 @@ def market_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_market_overview(read_table(spark, data_dir, "postings"), path)
 
 
+def preview_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five postings of the export."""
+    return preview(read_table(spark, data_dir, "postings"), "row_no")
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the main categorical columns with its frequency and rank. Titles are tidied first."""
     postings = analyst_view(read_table(spark, data_dir, "postings"))

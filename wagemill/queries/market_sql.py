@@ -32,6 +32,8 @@ FROM ({stacked("postings", _OVERVIEW_COLUMNS, "{}::VARCHAR")}) WHERE v IS NOT NU
 QUALIFY rank_no <= 10 OR column_name IN ('experience_level', 'remote_ratio')
 """
 
+FIRST_POSTINGS = "SELECT * FROM postings ORDER BY row_no LIMIT 5"
+
 VALUE_FREQUENCIES = f"""
 SELECT column_name, v AS value_text, count(*) AS n_postings,
     if(v IS NULL, NULL, row_number() OVER (PARTITION BY column_name ORDER BY v IS NULL, count(*) DESC, v)) AS rank_no

@@ -14,6 +14,14 @@ FROM (SELECT *, actual - predicted AS miss FROM fold_predictions WHERE isfinite(
 GROUP BY search_id, trial_no, fold_no
 """
 
+RESIDUALS_BY_BAND = """
+SELECT search_id, trial_no, floor(predicted / 10000) * 10000 AS band_start, count(*) AS n_rows,
+    avg(actual) AS mean_actual, avg(miss) AS mean_residual, min(miss) AS min_residual, max(miss) AS max_residual,
+    sqrt(avg(miss * miss)) AS rmse
+FROM (SELECT *, actual - predicted AS miss FROM fold_predictions WHERE isfinite(actual) AND isfinite(predicted))
+GROUP BY search_id, trial_no, band_start
+"""
+
 TRIAL_SCORES = f"""
 SELECT search_id, trial_no, count(*) AS n_folds, avg(r2) AS r2_mean, stddev_pop(r2) AS r2_std, avg(rmse) AS rmse_mean
 FROM ({FOLD_METRICS}) GROUP BY search_id, trial_no

@@ -20,6 +20,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -64,6 +65,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A second session with the same settings but this number of shuffle partitions. The first is unchanged."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    return session
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer partitions than there are cores, ahead of costly parsing.
 

@@ -14,7 +14,7 @@ from wagemill.session import small_frame
 from wagemill.sources import files
 
 _LAYOUT_FILE = "_layout.json"
-_NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_PARQUET_AT_ANY_DEPTH = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -23,24 +23,30 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     A log that :func:`append_to_log` keeps is read in its current layout. Any other has every column that
     one of its files has. Columns are matched by name, and are null in the files that lack them.
     """
-    reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    if files.is_folder(spark, path) and files.exists(spark, f"{path}/{_LAYOUT_FILE}"):
-        return reader.schema(ddl(files.read_json(spark, f"{path}/{_LAYOUT_FILE}"))).parquet(path)
-    try:
-        return reader.parquet(path, mergeSchema=True)
-    except AnalysisException as error:
-        if error.getCondition() in _NOTHING_TO_READ:
-            raise FileNotFoundError(f"there is no Parquet file at {path}") from error
-        raise
+    layout_file = f"{path}/{_LAYOUT_FILE}"
+    if files.is_folder(spark, path) and files.exists(spark, layout_file):
+        layout = ddl(files.read_json(spark, layout_file))
+        return spark.read.options(**_PARQUET_AT_ANY_DEPTH).schema(layout).parquet(path)
+    return _merge_layouts(spark, [path] if files.exists(spark, path) else [], path)
 
 
 def read_named_logs(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The logs ``<name>.parquet`` of a folder as one table with all their columns, and each row's ``log_name``."""
-    rows = read_log(spark, f"{folder}/{name_pattern}.parquet")
+    entries = files.matching_names(spark, f"{folder}/{name_pattern}.parquet")
+    rows = _merge_layouts(spark, [f"{folder}/{entry}" for entry in entries], folder)
     entry = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(files.depth(spark, folder) + 1))
     return rows.select(F.regexp_replace(decode_path(entry), r"\.parquet\z", "").alias("log_name"), *rows.columns)
 
 
+def _merge_layouts(spark: SparkSession, paths: list[str], searched: str) -> DataFrame:
+    try:
+        return spark.read.options(**_PARQUET_AT_ANY_DEPTH).parquet(*paths, mergeSchema=True)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"there is no Parquet file at {searched}") from error
+        raise
+
+
 def stored_log_status(spark: SparkSession, path: str) -> DataFrame:
     """The size, width and freshness of the log at ``path``. An absent log has no records and no columns."""
     try:

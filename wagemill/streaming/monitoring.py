@@ -28,6 +28,7 @@ class QualityStream(StreamJob):
 
     input_types = LOG_TYPES
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
