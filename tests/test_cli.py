@@ -51,5 +51,6 @@ def test_the_exit_status_tells_of_failure(command, tmp_path):
     assert command("ingest", tmp_path / "absent") == (1, None)
     (tmp_path / "short.csv").write_text("job_id\nJ1\n")
     assert command("ingest", tmp_path / "short.csv") == (1, None)
+    assert command("watch-postings", tmp_path / "absent") == (1, None)
     assert command("monitor") == (1, None)
     assert command("train") == (1, None)

@@ -59,4 +59,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def as_records(report: DataFrame) -> list[dict[str, Any]]:
     """The rows of a report for a JSON document. It must be small by design, such as one row per column."""
-    return [row.asDict(recursive=True) for row in report.collect()]
+    records = [row.asDict(recursive=True) for row in report.collect()]
+    # JSON has no NaN or infinity, so they are spelled out as text.
+    return json.loads(json.dumps(records, default=str), parse_constant=str)

@@ -1,7 +1,7 @@
 """The prediction log watched as a stream: its completeness by day, and its drift over sliding windows."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,4 +112,5 @@ class DriftStream(StreamJob):
 
     def _spread(self, days: list[date], step: int) -> list[date]:
         """The days, and those that follow (or precede) one of them within a window's length."""
-        return sorted({day + timedelta(days=step * offset) for day in days for offset in range(self._days)})
+        ordinals = {day.toordinal() + step * offset for day in days for offset in range(self._days)}
+        return [date.fromordinal(ordinal) for ordinal in sorted(ordinals) if 1 <= ordinal <= date.max.toordinal()]
