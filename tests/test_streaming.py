@@ -107,7 +107,7 @@ def test_serving(spark, odd_dir, small_model, workspace, tmp_path):
     misses = [(row.request_id, estimates[row.request_id]) for row in answers if not row.from_cache]
     assert 0 < len(misses) < len(answers)
     assert_same_rows(read_log(spark, workspace.drift_log).select("entry_no", "predicted_salary").collect(), misses)
-    assert list(Path(job.folder, "responses").glob("*/*.json"))
+    assert list(Path(job.folder, "responses").rglob("*.json"))
 
 
 def test_entries_outlive_midnight_and_a_new_model_but_yield_to_a_late_request(spark, small_model, workspace, tmp_path):
@@ -122,3 +122,4 @@ def test_entries_outlive_midnight_and_a_new_model_but_yield_to_a_late_request(sp
     assert deliver(1, 10, "v1") == ({1: (False, "v1")}, [1])
     assert deliver(2, -10, "v2") == ({1: (True, "v2"), 2: (False, "v2")}, [2])
     assert deliver(3, 20, "v3") == ({1: (True, "v2"), 2: (False, "v2"), 3: (True, "v2")}, [2])
+    assert deliver(4, -55, "v4") == ({1: (False, "v4"), 2: (True, "v4"), 3: (True, "v4"), 4: (False, "v4")}, [1, 4])

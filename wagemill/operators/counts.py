@@ -63,6 +63,11 @@ def column_counts(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return with_every_column(count_values(df, columns), columns)
 
 
+def with_column_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``column_name``. ``facts`` has one row per column, so the schema bounds it and it is broadcast."""
+    return rows.join(F.broadcast(facts), "column_name", how)
+
+
 def most_frequent() -> Column:
     """Aggregate over a count table: the most frequent non-null value, the smallest in a tie."""
     return F.min(F.when(F.col("value").isNotNull(), F.struct(-F.col("n"), "value")))["value"]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.numbers import finite, is_infinite, total
-from wagemill.operators.counts import column_counts
+from wagemill.operators.counts import column_counts, with_column_facts
 from wagemill.operators.ordering import SortedRanges
 from wagemill.session import materialize
 
@@ -82,7 +82,7 @@ class Distribution:
 
     def median_absolute_deviation(self, medians: DataFrame) -> DataFrame:
         """Per column, ``mad``: the median distance of the values from the ``median`` given for it."""
-        distances = self.finite_counts.join(F.broadcast(medians), "column_name").select(
+        distances = with_column_facts(self.finite_counts, medians).select(
             "column_name", F.abs(F.col("value") - F.col("median")).alias("value"), "n"
         )
         return Distribution(distances).describe({"mad": 0.5}).select("column_name", "mad")
@@ -132,7 +132,7 @@ def histograms(counts: DataFrame, bin_counts: Sequence[int]) -> DataFrame:
     # The division can be one bin off for a value next to an edge; the reported edges have the last word.
     guess = F.floor(F.try_divide((value - F.col("low")) * n_bins, span))
     settled = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1).otherwise(guess)
-    filled = counts.join(F.broadcast(layouts), "column_name").select(
+    filled = with_column_facts(counts, layouts).select(
         *layouts.columns, F.least(settled, n_bins - 1).cast("int").alias("bin_no"), "n"
     )
     empty = layouts.select("*", F.explode(F.sequence(F.lit(0), n_bins - 1)).alias("bin_no"), F.lit(0).alias("n"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.jobs import log_salary
 from wagemill.functions.numbers import fences, finite, percent, total
-from wagemill.operators.counts import as_numbers, count_values
+from wagemill.operators.counts import as_numbers, count_values, with_column_facts
 from wagemill.operators.distributions import FENCE_FACTOR, Distribution, histograms
 from wagemill.schema import TARGET
 from wagemill.session import materialize
@@ -83,14 +83,14 @@ def salary_density(postings: DataFrame, n_points: int = 200) -> DataFrame:
     salary = F.col("start") + F.col("step") * F.col("point_no")
     kernel = F.exp(-F.pow((salary - F.col("value")) / bandwidth, 2) / 2)
     sums = (
-        distribution.finite_counts.join(F.broadcast(grid), "column_name")
+        with_column_facts(distribution.finite_counts, grid)
         .withColumn("point_no", F.explode(nearby))
         .groupBy("point_no")
         .agg(F.sum(F.col("n") * kernel).alias("kernel_sum"))
     )
     density = F.col("kernel_sum") / (F.col("n_values") * bandwidth * math.sqrt(2 * math.pi))
     points = grid.withColumn("point_no", F.explode(F.sequence(first_point, last_point)))
-    return points.join(F.broadcast(sums), "point_no", "left").select(
+    return points.join(sums, "point_no", "left").select(
         "point_no",
         salary.alias("salary"),
         "bandwidth",
@@ -117,7 +117,7 @@ def _box_plots(postings: DataFrame) -> DataFrame:
     value = F.col("value")
     inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
     return (
-        distribution.finite_counts.join(F.broadcast(summary), "column_name")
+        with_column_facts(distribution.finite_counts, summary)
         .groupBy(*summary.columns)
         .agg(
             F.min(F.when(inside, value)).alias("lower_whisker"),

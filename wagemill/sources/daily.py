@@ -1,12 +1,14 @@
 """Tables partitioned by day, written so that repeating a write changes nothing."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from wagemill.schema import ddl
 from wagemill.session import materialize, small_frame
 from wagemill.sources import files
 
@@ -22,12 +24,14 @@ def days_in(rows: DataFrame) -> list[date]:
 
 
 @dataclass(frozen=True)
-class DailyTable:
-    """A table with a folder for each value of its date column ``day``, which ``schema`` must list."""
+class _PartitionedByDay:
+    """Files with the columns ``types``, in a folder for each value of the partition columns."""
+
+    partition_types: ClassVar[Mapping[str, str]]
 
     spark: SparkSession
     path: str
-    schema: str
+    types: Mapping[str, str]
     file_format: str = "parquet"
 
     def days(self) -> list[date]:
@@ -36,33 +40,18 @@ class DailyTable:
         return [date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in names]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of some days, or of all. The folders of other days are not even listed."""
+        """The rows of some days, or of all, with the partition columns. Other days' files are not even listed."""
+        schema = ddl({**self.types, **self.partition_types})
         folders = [self._folder(day) for day in self.days() if days is None or day in days]
         if not folders:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**JSON_OPTIONS)
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**JSON_OPTIONS)
         return reader.option("basePath", self.path).load(folders)
 
-    def put_batch(self, rows: DataFrame, batch_no: int) -> None:
-        """Add a micro-batch's rows under its ``batch_no``. A replayed batch replaces its own earlier rows."""
-        self._overwrite_partitions(rows.withColumn(BATCH_NO, F.lit(batch_no)), DAY, BATCH_NO)
-
-    def put_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, and keep all others."""
-        self._overwrite_partitions(rows, DAY)
-
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Like :meth:`put_days`, but also empty those of ``days`` for which there are no rows any more."""
-        stored = set(days).intersection(self.days())
-        if stored:
-            rows = materialize(rows)
-            for day in stored.difference(days_in(rows)):
-                self._writer(rows.drop(DAY).limit(0)).save(self._folder(day))
-        self.put_days(rows)
-
-    def _overwrite_partitions(self, rows: DataFrame, *partition_columns: str) -> None:
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
         # Rebalancing gives each day files of a good size, and splits a heavy day over many tasks.
-        writer = self._writer(rows.hint("rebalance", DAY)).partitionBy(*partition_columns)
+        balanced = rows.select(*self.types, *self.partition_types).hint("rebalance", *self.partition_types)
+        writer = self._writer(balanced).partitionBy(*self.partition_types)
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -70,3 +59,31 @@ class DailyTable:
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{DAY}={day.isoformat()}"
+
+
+class DailyTable(_PartitionedByDay):
+    """A table of results that are replaced a ``day`` at a time."""
+
+    partition_types = {DAY: "date"}
+
+    def put_days(self, rows: DataFrame) -> None:
+        """Replace the days that occur in ``rows``, and keep all others."""
+        self._overwrite_partitions(rows)
+
+
+class BatchJournal(_PartitionedByDay):
+    """A table that micro-batches add to. It has a part for each ``day`` and ``batch_no``."""
+
+    partition_types = {DAY: "date", BATCH_NO: "bigint"}
+
+    def put_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch's rows. A repeated batch replaces its own earlier ones."""
+        self._overwrite_partitions(rows.withColumn(BATCH_NO, F.lit(batch_no)))
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[tuple[date, int]]) -> None:
+        """Make ``rows`` the whole content of the given parts, also of those for which there are none."""
+        rows = materialize(rows)
+        filled = {tuple(part) for part in rows.select(DAY, BATCH_NO).distinct().collect()}
+        for day, batch_no in set(parts) - filled:
+            self._writer(rows.select(*self.types).limit(0)).save(f"{self._folder(day)}/{BATCH_NO}={batch_no}")
+        self._overwrite_partitions(rows)

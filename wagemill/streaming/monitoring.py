@@ -13,11 +13,26 @@ from wagemill.operators.quality import gap_metrics
 from wagemill.schema import LOG_TYPES, MONITORED_COLUMNS
 from wagemill.session import materialize
 from wagemill.sources import files
-from wagemill.sources.daily import DAY, DailyTable, days_in
+from wagemill.sources.daily import DAY, BatchJournal, DailyTable, days_in
 from wagemill.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
+_QUALITY_TYPES = {
+    "n_rows": "bigint",
+    "missing_values_count": "bigint",
+    "schema_errors": "bigint",
+    "data_quality_score": "double",
+}
+_COUNT_TYPES = {"column_name": "string", "value": "double", "n": "bigint"}
+_DRIFT_TYPES = {
+    "column_name": "string",
+    "n_cur": "bigint",
+    "test_name": "string",
+    "score": "double",
+    "drifted": "boolean",
+}
+
 
 def _with_day(log: DataFrame) -> DataFrame:
     return as_monitored(log).withColumn(DAY, F.col("logged_ts").cast("date"))
@@ -32,8 +47,7 @@ class QualityStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counts = "n_rows bigint, missing_values_count bigint, schema_errors bigint"
-        self._scores = DailyTable(spark, f"{self.folder}/scores", f"{counts}, data_quality_score double, day date")
+        self._scores = DailyTable(spark, f"{self.folder}/scores", _QUALITY_TYPES)
         self._dropped_report = f"{self.folder}/dropped.json"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,8 +72,7 @@ class QualityStream(StreamJob):
 
     def daily_quality(self) -> DataFrame:
         """One row per ``log_day`` seen so far."""
-        scores = self._scores.read()
-        return scores.select(F.col(DAY).alias("log_day"), *scores.drop(DAY).columns)
+        return self._scores.read().select(F.col(DAY).alias("log_day"), *_QUALITY_TYPES)
 
     def n_dropped(self) -> int:
         """How many rows so far had an unreadable time."""
@@ -80,14 +93,8 @@ class DriftStream(StreamJob):
         super().__init__(spark, folder)
         self._baseline = baseline_counts(baseline)
         self._days = days
-        self._counts = DailyTable(
-            spark, f"{self.folder}/counts", "column_name string, value double, n bigint, day date, batch_no bigint"
-        )
-        self._scores = DailyTable(
-            spark,
-            f"{self.folder}/scores",
-            "column_name string, n_cur bigint, test_name string, score double, drifted boolean, day date",
-        )
+        self._counts = BatchJournal(spark, f"{self.folder}/counts", _COUNT_TYPES)
+        self._scores = DailyTable(spark, f"{self.folder}/scores", _DRIFT_TYPES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _with_day(stream).dropna(subset=[DAY])
@@ -100,15 +107,11 @@ class DriftStream(StreamJob):
         self._counts.put_batch(new_counts, batch_no)
         counts = self._counts.read(self._spread(starts, step=1))
         current = counts.withColumn("windows", F.sequence(F.date_sub(DAY, self._days - 1), DAY))
-        drift = drift_by_window(self._baseline, current, starts)
-        self._scores.put_days(
-            drift.select(F.col("window").alias(DAY), "column_name", "n_cur", "test_name", "score", "drifted")
-        )
+        self._scores.put_days(drift_by_window(self._baseline, current, starts).withColumnRenamed("window", DAY))
 
     def window_drift(self) -> DataFrame:
         """One row per column for each window that holds a row so far."""
-        scores = self._scores.read()
-        return scores.select(F.col(DAY).cast("timestamp_ntz").alias("window_start"), *scores.drop(DAY).columns)
+        return self._scores.read().select(F.col(DAY).cast("timestamp_ntz").alias("window_start"), *_DRIFT_TYPES)
 
     def _spread(self, days: list[date], step: int) -> list[date]:
         """The days, and those that follow (or precede) one of them within a window's length."""
