@@ -1,10 +1,12 @@
 """Where scratch data goes."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from wagemill.session import run_together, scratch_folder, shared_folder
+from wagemill.sources.temporary import temporary_tables
 
 
 def cluster_session(settings):
@@ -26,6 +28,16 @@ def test_scratch_folders_are_new_and_lie_in_the_named_folder():
     session.sparkContext.setCheckpointDir.assert_called_with("hdfs:///shared/")
 
 
+def test_temporary_tables_go_with_their_block_and_take_nothing_else(spark):
+    before = set(Path(shared_folder(spark).removeprefix("file:")).glob("temporary-*"))
+    with temporary_tables(spark) as keep:
+        outer = keep(spark.range(3))
+        with pytest.raises(ZeroDivisionError), temporary_tables(spark) as keep_inner:
+            keep_inner(outer).count() / 0
+        assert outer.count() == 3
+    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("temporary-*")) == before
+
+
 def test_steps_run_together_keep_their_order_and_raise_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):

@@ -211,7 +211,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--days": {"type": int, "default": WINDOW_DAYS, "help": "length of the monitored window"},
     "--start": {"type": datetime.fromisoformat, "help": "UTC; by default seven days before the end"},
     "--end": {"type": datetime.fromisoformat, "help": "UTC; by default the time of the newest run"},
-    "--clears": {"type": ParquetTable, "help": "a table of the times cleared_at which the cache was emptied"},
+    "--clears": {"type": ParquetTable, "help": "a table whose cleared_at tells when the cache was emptied"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop when caught up"},
     "--files-per-batch": {"type": int, "help": "most new files in one micro-batch"},
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagemill.ml import transforms
 from wagemill.ml.persistence import StoredModel
-from wagemill.ml.preprocessor import Preprocessor
+from wagemill.ml.preprocessor import Preprocessor, PreprocessorModel
 from wagemill.operators import cleaning, features, matrices, requests, splits
 from wagemill.operators.runs import PREPROCESSING_EXPERIMENT
 from wagemill.plans.preprocess import labelled_inputs, preprocess
@@ -97,12 +97,12 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_transform_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """What preprocessing learns from the clean postings, for each of the 21 features."""
-    return _keep(spark, Preprocessor().fit(labelled_inputs(read_table(spark, data_dir, "postings")))).state()
+    return _saved_preprocessor(spark, data_dir).state()
 
 
 def transform_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid requests as scaled feature rows, by transforms fitted on the postings and loaded again."""
-    preprocessor = _keep(spark, Preprocessor().fit(labelled_inputs(read_table(spark, data_dir, "postings"))))
+    preprocessor = _saved_preprocessor(spark, data_dir)
     judged = requests.with_status(read_table(spark, data_dir, "score_requests"))
     accepted, _rejected = requests.accepted_and_rejected(judged)
     return preprocessor.transform(requests.once_per_request(requests.model_inputs(accepted, "request_id")))
@@ -143,6 +143,11 @@ def _fit_and_apply(spark: SparkSession, data_dir: str, estimator: transforms.Cou
     return _keep(spark, estimator.fit(postings)).transform(postings)
 
 
+def _saved_preprocessor(spark: SparkSession, data_dir: str) -> PreprocessorModel:
+    inputs = materialize(labelled_inputs(read_table(spark, data_dir, "postings")))
+    return _keep(spark, Preprocessor().fit(inputs))
+
+
 def _keep(spark: SparkSession, model: StoredModel) -> StoredModel:
     """Save what was learned for use on other data, and go on with the copy loaded from storage."""
     path = scratch_folder(spark, "transform")

@@ -6,38 +6,39 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves the path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def depth(spark: SparkSession, path: str) -> int:
     """Into how many pieces slashes cut the full URI of the path, as Spark reports it for input files."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return len(file_system.makeQualified(location).toString().rstrip("/").split("/"))
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last components of the paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a document as a file of one line. Dates and times become text."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(json.dumps(document, default=str) + "\n", "utf-8"))
@@ -47,7 +48,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that :func:`write_json` wrote."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
