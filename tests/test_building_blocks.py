@@ -67,12 +67,12 @@ def test_top_rows_and_first_rows(spark):
 def test_a_table_too_large_to_broadcast_gives_the_same_lookup_without_skew(spark, configure, how):
     rows = spark.range(4000).withColumn("k", F.when(F.col("id") % 10 == 0, F.col("id")))
     table = frame(spark, {"k": "bigint", "found": "string"}, [{"k": None, "found": "hot"}, {"k": 20, "found": "rare"}])
-    salted = lookup_join(rows, table, ["k"], ["id"], how)
+    salted = lookup_join(rows, table, ["k"], ["id"], how, nulls_match=True)
     assert "Broadcast" not in physical_plan(salted)
     assert largest_partition_share(salted) < 0.25
 
     configure({BROADCAST_LIMIT_SETTING: "1000"})
-    broadcast = lookup_join(rows, table, ["k"], ["id"], how)
+    broadcast = lookup_join(rows, table, ["k"], ["id"], how, nulls_match=True)
     assert "BroadcastHashJoin" in physical_plan(broadcast)
     assert Counter(salted.collect()) == Counter(broadcast.collect())
     assert salted.count() == {"left": 4000, "inner": 3601, "left_semi": 3601, "left_anti": 399}[how]

@@ -45,19 +45,6 @@ def salt(*spread_by: str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS))
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` to a table of any size that has one row per key, splitting each key over many tasks.
-
-    Rows are salted by the hash of ``spread_by``. A table row is copied only to the salts that its key
-    really has, so a hot key is spread widely while a rare key costs a single copy.
-    """
-    salted = rows.withColumn(_SALT, salt(*spread_by))
-    copies = join_null_safe(salted.select(*on, _SALT).distinct(), table, on)
-    return join_null_safe(salted, copies, [*on, _SALT], how).drop(_SALT)
-
-
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -65,11 +52,23 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
     known_bytes: int | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key: by broadcast if its size allows, else salted.
+    """Join ``rows`` to a table with one row per key: by broadcast if its size allows, and otherwise with salt.
+
+    Rows are salted by the hash of ``spread_by``. A table row is copied only to the salts that its key really has,
+    so a hot key is spread over many tasks while a rare key costs a single copy.
 
     The table is read for its size and again for the join, so it should be stored or checkpointed.
     """
+    join = join_null_safe if nulls_match else _join_keeping_order
     if fits_broadcast(table, known_bytes):
-        return join_null_safe(rows, F.broadcast(table), on, how)
-    return salted_join(rows, table, on, spread_by, how)
+        return join(rows, F.broadcast(table), on, how)
+    salted = rows.withColumn(_SALT, salt(*spread_by))
+    copies = join(salted.select(*on, _SALT).distinct(), table, on, "inner")
+    return join(salted, copies, [*on, _SALT], how).drop(_SALT)
+
+
+def _join_keeping_order(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    joined = left.join(right, list(on), how)
+    return joined.select(*left.columns, *joined.columns[len(left.columns) :])

@@ -37,7 +37,8 @@ class CleanPostingsStream(StreamJob):
 
     def _challenge_stored(self, contenders: DataFrame, batch_no: int) -> DataFrame:
         earlier = self._stored().filter(F.col("batch_no") < batch_no).select("job_id", "row_no")
-        rivals = lookup_join(earlier, contenders.select("job_id"), ["job_id"], ["row_no"], "left_semi")
+        contested = contenders.select("job_id")
+        rivals = lookup_join(earlier, contested, ["job_id"], ["row_no"], "left_semi", nulls_match=True)
         holders = rivals.groupBy("job_id").agg(F.min("row_no").alias("replaces"))
         wins = F.col("replaces").isNull() | (F.col("row_no") < F.col("replaces"))
         return join_null_safe(contenders, holders, ["job_id"], "left").filter(wins)
