@@ -174,3 +174,11 @@ def test_without_job_ids_only_whole_copies_are_repeats(spark):
     postings = frame(spark, POSTINGS, [posting(1), posting(2), posting(3, company_name="Other")]).drop("job_id")
     assert sorted(row.row_no for row in cleaning.clean_postings(postings).collect()) == [1, 3]
     assert cleaning.cleaning_summary(postings).first().repeats_removed == 1
+
+
+def test_rows_are_copies_only_if_each_value_is_in_the_same_column(spark):
+    types = {"a": "string", "b": "string", "x": "double"}
+    different = [("ab", None, 1), (None, "ab", 1), ("a", "b", 1), ("ab", "", 1), ("", "ab", 1)]
+    equal = [("", "", 0.0), ("", "", -0.0), (None, None, None), (None, None, math.nan)]
+    table = frame(spark, types, [dict(zip(types, row, strict=True)) for row in different + equal])
+    assert cleaning.count_duplicate_rows(table) == 2

@@ -74,19 +74,26 @@ def _identity(df: DataFrame, key: str, order_by: str) -> list[str]:
     return [key] if key in df.columns else [name for name in df.columns if name != order_by]
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with its ``n_copies``. NaN counts as null, and null equals null."""
-    return nans_to_nulls(df).groupBy(*df.columns).agg(F.count("*").alias("n_copies"))
+def count_copies(df: DataFrame, *keep: str) -> DataFrame:
+    """For each distinct row, the columns to ``keep`` and its ``n_copies``. NaN counts as null, which equals null.
+
+    Rows are compared by a 128-bit digest, so the shuffle carries 16 bytes instead of the row. Among a trillion
+    rows, the chance that any two different ones share a digest is about 1e-15.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    cells = [part for name in df.columns for part in (F.isnull(name), F.col(name))]
+    digest = [F.xxhash64(F.lit(seed), *cells) for seed in (1, 2)]
+    return nans_to_nulls(df).groupBy(*keep, *digest).agg(F.count("*").alias("n_copies")).select(*keep, "n_copies")
 
 
 def count_duplicate_rows(df: DataFrame) -> int:
     """The number of rows that are a copy of an earlier one."""
-    return distinct_rows(df).agg(total(F.col("n_copies") - 1)).first()[0]
+    return count_copies(df).agg(total(F.col("n_copies") - 1)).first()[0]
 
 
 def duplicate_summary(df: DataFrame, key: str = "job_id") -> DataFrame:
     """One row that counts whole copies, repeated keys, and repeated keys whose rows disagree."""
-    per_key = distinct_rows(df).groupBy(key).agg(F.sum("n_copies").alias("rows"), F.count("*").alias("versions"))
+    per_key = count_copies(df, key).groupBy(key).agg(F.sum("n_copies").alias("rows"), F.count("*").alias("versions"))
     rows, versions = F.col("rows"), F.col("versions")
     return per_key.agg(
         total(rows).alias("n_rows"),
