@@ -1,9 +1,12 @@
 """Deliveries, validation, staging and the ingest job. The faulty files are made up for the tests."""
 
+import csv
 import math
+import re
 import uuid
 from dataclasses import replace
 from datetime import datetime
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,12 +85,50 @@ def test_having_no_deliveries_is_an_error(spark, workspace, tmp_path):
             read_delivery_lines(spark, str(path))
 
 
-def test_the_ingest_query_accounts_for_every_file(spark, data_dir):
-    report = ingestion.ingest_job(spark, data_dir).collect()
-    names = {row.file_name for row in read_table(spark, data_dir, "posting_lines").collect()}
-    assert sorted(row.file_name for row in report) == sorted(names)
-    assert all(row.rows_loaded == (row.data_lines if row.status == "loaded" else 0) for row in report)
-    assert any(row.status == "loaded" for row in report)
+def judged_in_python(lines):
+    """The status of a file's non-empty lines, and how many checks they fail."""
+    # An unclosed quote swallows the next line.
+    parsed = [list(csv.reader([line, "next"])) for line in lines]
+    header = parsed[0][0] if parsed and len(parsed[0]) == 2 else []
+    if len(lines) < 2 or any(len(records) != 2 or len(records[0]) > len(header) for records in parsed[1:]):
+        return "unreadable", None
+    names = [name.strip().lower().replace(" ", "_") for name in header]
+    if set(names) != set(POSTING_COLUMNS):
+        return "bad_schema", None
+    padded = [records[0] + [""] * len(names) for records in parsed[1:]]
+    values = {name: [record[names.index(name)] for record in padded] for name in names}
+
+    def numbers(name):
+        return [float(text) if re.fullmatch(r"[+-]?\d+(\.\d+)?", text) else math.nan for text in values[name] if text]
+
+    required = ("job_id", "job_title", "salary_usd", "experience_level", "employment_type", "company_location")
+    codes = {"experience_level": "EN MI SE EX", "employment_type": "FT PT CT FL", "company_size": "S M L"}
+    ranges = {
+        "salary_usd": (5000, 1_000_000),
+        "years_experience": (0, 50),
+        "benefits_score": (0, 10),
+        "job_description_length": (10, 50_000),
+    }
+    passed = [
+        *[all(values[name]) for name in required],
+        *[set(values[name]) <= {"", *allowed.split()} for name, allowed in codes.items()],
+        *[all(low <= number <= high for number in numbers(name)) for name, (low, high) in ranges.items()],
+        set(numbers("remote_ratio")) <= {0, 50, 100},
+        len(set(values["job_id"])) == len(padded),
+        100 <= len(padded) <= 500_000,
+    ]
+    return "loaded" if all(passed) else "invalid", passed.count(False)
+
+
+def test_the_ingest_query_judges_every_file_as_plain_python_does(spark, data_dir):
+    lines = read_table(spark, data_dir, "posting_lines").orderBy("file_name", "line_no").collect()
+    expected = []
+    for name, rows in groupby(lines, key=lambda row: row.file_name):
+        texts = [row.line_text for row in rows if row.line_text]
+        status, n_failed = judged_in_python(texts)
+        n_records = len(texts[1:])
+        expected.append((name, n_records, status, n_failed, n_records if status == "loaded" else 0))
+    assert_same_rows(ingestion.ingest_job(spark, data_dir).drop("batch_id", "ingested_at").collect(), expected)
 
 
 @pytest.mark.usefixtures("as_at_scale")
