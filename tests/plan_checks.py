@@ -32,3 +32,30 @@ def scalable_plans(spark):
     actions = {name: checked(getattr(frame_class, name)) for name in ("checkpoint", "collect")}
     with mock.patch.multiple(frame_class, **actions):
         yield
+
+
+@contextlib.contextmanager
+def recorded_plans(spark):
+    """Give a list of the physical plans of everything that is checkpointed, collected or written inside the block."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def recording(action):
+        def run(df, *args, **kwargs):
+            plans.append(physical_plan(df))
+            return action(df, *args, **kwargs)
+
+        return run
+
+    actions = {name: recording(getattr(frame_class, name)) for name in ("checkpoint", "collect", "count")}
+    length = "spark.sql.maxMetadataStringLength"
+    spark.conf.set(length, 1000)
+    try:
+        with mock.patch.multiple(frame_class, write=property(recording(frame_class.write.fget)), **actions):
+            yield plans
+    finally:
+        spark.conf.unset(length)
+
+
+def n_scans(plans, path_ending: str) -> int:
+    """How often the plans read the file or folder whose path ends like that."""
+    return sum(plan.count(f"{path_ending}]") for plan in plans)
