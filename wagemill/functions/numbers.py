@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _WHOLE_DECIMAL = r"^([+-]?[0-9]+)(\.0+)?\z"
+_SCIENTIFIC = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+_BIGINT_DIGITS = 19
 
 
 def finite(number: Column) -> Column:
@@ -41,6 +43,17 @@ def parse_whole(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_DECIMAL), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
+def parse_scientific_whole(text: Column) -> Column:
+    """A decimal with an optional exponent as a bigint (``1.5e1`` is 15); null unless a bigint holds it exactly."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _SCIENTIFIC, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    n_places = F.length(digits) - F.length(fraction) + power
+    fits = n_places.between(F.length(F.rtrim(digits, F.lit("0"))), _BIGINT_DIGITS)
+    exact = F.concat(sign, F.rpad(digits, n_places.try_cast("int"), "0")).try_cast("bigint")
+    return F.when((whole != "") & (digits == ""), 0).when(fits, exact)
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition is true, 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)
