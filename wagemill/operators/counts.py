@@ -73,13 +73,13 @@ def most_frequent() -> Column:
     return F.min(F.when(F.col("value").isNotNull(), F.struct(-F.col("n"), "value")))["value"]
 
 
-def aggregate_columns(df: DataFrame, **aggregates: Callable[[Column], Column]) -> DataFrame:
-    """One row per column of ``df``, whatever its type, with each named aggregate applied to that column."""
+def aggregate_columns(df: DataFrame, *by: str, **aggregates: Callable[[Column], Column]) -> DataFrame:
+    """One row per group of ``by`` and other column, whatever its type, with each aggregate applied to that column."""
     rows = [
         F.struct(
             F.lit(column).alias("column_name"),
             *[aggregate(F.col(column)).alias(name) for name, aggregate in aggregates.items()],
         )
-        for column in df.columns
+        for column in df.drop(*by).columns
     ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return df.groupBy(*by).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

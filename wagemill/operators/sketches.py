@@ -6,22 +6,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.functions.numbers import fences, finite
+from wagemill.functions.numbers import fences, finite, total
 from wagemill.operators.cleaning import nans_to_nulls
 from wagemill.operators.counts import aggregate_columns
 from wagemill.operators.distributions import FENCE_FACTOR, QUARTILES
-from wagemill.session import shuffle_partitions
+from wagemill.session import small_frame
 
-_SKETCHES_PER_CORE = 2
+# The sketches of a scan's tasks are merged in this many groups, and those once more.
+_MERGE_GROUPS = 256
 
 
 def approx_quartile_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per column: ``n_values``, quartiles within ``rank_error`` of their rank, and the outlier fences."""
-    accuracy = math.ceil(2 / rank_error)
-    sketched = _sketch_columns(
+    # Each group is summed up as evenly spaced quantiles. Their spacing takes half the allowance, and the sketch less.
+    n_points = math.ceil(1 / rank_error)
+    shares = F.expr(f"array({', '.join(f'{(point + 0.5) / n_points}D' for point in range(n_points))})")
+    groups = _sketch_groups(
         df.select(*[finite(F.col(name)).alias(name) for name in columns]),
-        n_values=F.count,
-        quartiles=lambda values: F.percentile_approx(values, list(QUARTILES.values()), accuracy),
+        lambda values: F.percentile_approx(values, shares, 4 * n_points),
+    )
+    points = groups.select("column_name", "n_values", F.posexplode_outer("sketch").alias("point_no", "value"))
+    sketched = points.groupBy("column_name").agg(
+        total(F.col("n_values"), F.col("point_no") == 0).alias("n_values"),
+        F.percentile("value", list(QUARTILES.values()), F.col("n_values")).alias("quartiles"),
     )
     quartiles = {name: F.get("quartiles", position) for position, name in enumerate(QUARTILES)}
     lower, upper = fences(quartiles["q1"], quartiles["q3"], FENCE_FACTOR)
@@ -34,13 +41,11 @@ def approx_distinct_counts(df: DataFrame, log2_entries: int = 14) -> DataFrame:
     A theta sketch keeps the smallest hashes, so neither the order of rows nor repeats move the estimate.
     It would skip empty strings, which is why it is given hashes of the values.
     """
-    return _sketch_columns(
+    groups = _sketch_groups(
         nans_to_nulls(df),
-        n_values=F.count,
-        approx_distinct=lambda values: F.theta_sketch_estimate(
-            F.theta_sketch_agg(F.when(values.isNotNull(), F.xxhash64(values)), log2_entries)
-        ),
+        lambda values: F.theta_sketch_agg(F.when(values.isNotNull(), F.xxhash64(values)), log2_entries),
     )
+    return _merged(groups, F.theta_sketch_estimate(F.theta_union_agg("sketch", log2_entries)).alias("approx_distinct"))
 
 
 def approx_frequent_values(
@@ -54,11 +59,12 @@ def approx_frequent_values(
     most = math.ceil(1 / (min_share - count_error))
     # A frequent-items sketch errs by under 3.5 / capacity, which this keeps below half the allowance.
     capacity = math.ceil(8 / count_error)
-    sketched = _sketch_columns(
-        df.select(*columns),
-        n_values=F.count,
-        frequent=lambda values: F.call_function("approx_top_k", values, F.lit(most + 1), F.lit(capacity)),
+    groups = _sketch_groups(
+        df.select(*columns), lambda values: F.call_function("approx_top_k_accumulate", values, F.lit(capacity))
     )
+    combined = F.call_function("approx_top_k_combine", "sketch", F.lit(capacity))
+    frequent = F.call_function("approx_top_k_estimate", combined, F.lit(most + 1)).alias("frequent")
+    sketched = _merged(groups.filter(F.col("n_values") > 0), frequent)
     values = sketched.select("column_name", "n_values", F.inline("frequent").alias("value_text", "approx_count"))
     is_frequent = F.col("approx_count") >= F.col("n_values") * (min_share - count_error / 2)
     return values.filter(F.col("value_text").isNotNull() & is_frequent).select(
@@ -79,7 +85,16 @@ def approx_median_by(df: DataFrame, group: str, column: str, rank_error: float =
     )
 
 
-def _sketch_columns(df: DataFrame, **sketches: Callable[[Column], Column]) -> DataFrame:
-    """One task merges the sketches of all others, so their number follows the cluster and not the data."""
-    n_sketches = _SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
-    return aggregate_columns(df.coalesce(max(n_sketches, shuffle_partitions(df.sparkSession))), **sketches)
+def _sketch_groups(df: DataFrame, sketch: Callable[[Column], Column]) -> DataFrame:
+    """A ``sketch`` and ``n_values`` per column and group of tasks, and a row without a sketch for each column.
+
+    The scan keeps its splits. No task merges more than a small share of their sketches, or one from each group.
+    """
+    grouped = df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    sketches = aggregate_columns(grouped, "_group", n_values=F.count, sketch=sketch)
+    blanks = small_frame(df.sparkSession, [(name, 0) for name in df.columns], "column_name string, n_values bigint")
+    return sketches.unionByName(blanks, allowMissingColumns=True)
+
+
+def _merged(groups: DataFrame, estimate: Column) -> DataFrame:
+    return groups.groupBy("column_name").agg(F.sum("n_values").alias("n_values"), estimate)
