@@ -1,23 +1,28 @@
 """Deliveries, validation, staging and the ingest job. The faulty files are made up for the tests."""
 
 import csv
+import io
 import math
+import random
 import re
 import uuid
 from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tests.plan_checks import n_scans, recorded_plans, scalable_plans
 from tests.rows import LINES, POSTINGS, column, csv_lines, delivery_lines, frame, posting
 from wagemill.operators import cleaning, validation
 from wagemill.plans.ingest import ingest, reload_from_staging
 from wagemill.queries import ingestion
 from wagemill.schema import POSTING_COLUMNS
-from wagemill.sources.deliveries import read_csv, read_delivery_lines
+from wagemill.sources.deliveries import Deliveries, read_csv, read_delivery_lines
+from wagemill.sources.quoted_lines import join_quoted_lines
 from wagemill.sources.staging import read_staging, write_staging
 from wagemill.sources.tables import JdbcTable, read_table
 
@@ -141,6 +146,48 @@ def test_lines_are_numbered_in_order_when_a_file_is_read_in_many_splits(spark, c
     assert [row.asDict() for row in lines.collect()] == delivery_lines(files)
 
 
+def records_in_python(lines):
+    """The text of each record, as the csv module delimits them; only the first line of one that never closes."""
+    reader, records, start = csv.reader([*lines, "the end\n"]), [], 0
+    for fields in reader:
+        closed = reader.line_num <= len(lines)
+        if fields and start < len(lines):
+            text = "".join(lines[start : reader.line_num if closed else start + 1])
+            records.append(re.sub(r"(\r\n|\r|\n)\Z", "", text))
+        start = reader.line_num
+    return records
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_quoted_line_breaks_are_followed_across_blocks(spark):
+    generator, pieces = random.Random(5), ['"', '"', '""', ",", ",", "a", "\n", "\n", "\r", "\r\n"]
+    texts = {f"{no}.csv": "".join(generator.choices(pieces, k=generator.randint(0, 120))) + "\n" for no in range(60)}
+    files = {name: io.StringIO(text, newline="").readlines() for name, text in texts.items()}
+    with scalable_plans(spark):
+        records = join_quoted_lines(frame(spark, LINES, delivery_lines(files)), block_lines=3)
+        found = records.select("file_name", "record_no", "line_text").collect()
+    expected = [(name, *record) for name, lines in files.items() for record in enumerate(records_in_python(lines))]
+    assert_same_rows(found, expected)
+
+
+def test_real_files_keep_each_kind_of_break_inside_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'job_id,job_title\r\n\r\nJ1,"a\r\n\nb\r"c\rJ2,d\nJ3,"open\nJ4,e')
+    (tmp_path / "b.csv").write_bytes(b"\n\n")
+    deliveries = Deliveries(read_delivery_lines(spark, str(tmp_path), multiline=True))
+    found = deliveries.postings().select("record_no", "malformed", "job_id", "job_title").collect()
+    assert sorted(found) == [(1, False, "J1", "a\r\n\nb\rc"), (2, False, "J2", "d"), (3, True, None, None)]
+    assert dict(deliveries.headers.select("file_name", "data_lines").collect()) == {"a.csv": 3, "b.csv": 0}
+
+
+def test_headers_need_no_sort_of_the_lines_and_staging_is_parsed_once(spark, sample_dir):
+    with recorded_plans(spark) as plans:
+        Deliveries(read_table(spark, sample_dir, "posting_lines"))
+    assert not any("SortAggregate" in plan for plan in plans)
+    with recorded_plans(spark) as plans:
+        ingestion.staging_reload(spark, sample_dir)
+    assert n_scans(plans, "/staging") == 1
+
+
 def test_a_plain_csv_gets_inferred_types_and_tidy_names(spark, tmp_path):
     (tmp_path / "pay.csv").write_text(' Job Title ,Pay\n"Chief ""Data"", Officer",7\n')
     [row] = read_csv(spark, str(tmp_path / "pay.csv")).collect()
@@ -192,6 +239,16 @@ def test_a_database_table_is_created_replaced_and_read_in_ranges(spark, tmp_path
     assert table.read(spark).select(F.spark_partition_id()).distinct().count() == 3
 
 
+def test_text_gets_no_length_limit_in_a_database_unless_one_is_asked_for(spark):
+    def options(table):
+        rows = mock.Mock(schema=column(spark, "string", []).schema)
+        table.append(rows)
+        return rows.write.format("jdbc").options.call_args.kwargs
+
+    assert "createTableColumnTypes" not in options(JdbcTable("jdbc:made-up", "postings"))
+    assert options(JdbcTable("jdbc:made-up", "postings", text_type="CHAR(9)"))["createTableColumnTypes"] == "`v` CHAR(9)"
+
+
 def test_rules_count_offending_rows_and_skip_absent_columns(spark):
     suite = replace(
         validation.POSTING_SUITE,
