@@ -1,18 +1,19 @@
 """Removing and measuring repeats, incomplete rows and bad dates in postings."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagemill.functions.numbers import nan_to_null, total
 from wagemill.functions.times import parse_date, utc_now
 from wagemill.operators.ordering import first_per_key
 from wagemill.schema import TARGET
+from wagemill.session import store
 
 # A posting is of no use to the model without the critical columns; the unused ones never reach it.
 CRITICAL_COLUMNS = (TARGET, "experience_level", "employment_type")
@@ -52,16 +53,35 @@ def clean_postings(postings: DataFrame, order_by: str = "row_no") -> DataFrame:
 
     Repeats go first, so a job whose first row is incomplete disappears even if a later row is complete.
     """
-    used = postings.drop(*[name for name in UNUSED_COLUMNS if name != "job_id"])
-    firsts = drop_repeats(nans_to_nulls(used if "job_id" in used.columns else postings), order_by=order_by)
-    return firsts.filter(is_complete()).drop(*UNUSED_COLUMNS)
+    return _first_of_each_job(postings, order_by).filter("_complete").drop("_copies", "_complete")
 
 
 def cleaning_summary(postings: DataFrame, order_by: str = "row_no") -> DataFrame:
     """One row: how many rows :func:`clean_postings` gets, drops as repeats or as incomplete, and keeps."""
-    jobs = nans_to_nulls(postings).groupBy(*_identity(postings, "job_id", order_by)).agg(
-        F.count("*").alias("_copies"), F.min_by(is_complete(), order_by).alias("_complete")
-    )
+    jobs = nans_to_nulls(postings).groupBy(*_identity(postings, "job_id", order_by))
+    complete = F.min_by(is_complete(), order_by).alias("_complete")
+    return _count_removals(jobs.agg(F.count("*").alias("_copies"), complete))
+
+
+def clean_and_count(
+    postings: DataFrame, derive: Callable[[DataFrame], DataFrame] = lambda jobs: jobs, order_by: str = "row_no"
+) -> tuple[DataFrame, Row]:
+    """The stored :func:`clean_postings` and the row of :func:`cleaning_summary`, from one scan and one shuffle.
+
+    ``derive`` can add columns before the rows are stored.
+    """
+    jobs = store(derive(_first_of_each_job(postings, order_by)))
+    return jobs.filter("_complete").drop("_copies", "_complete"), _count_removals(jobs).first()
+
+
+def _first_of_each_job(postings: DataFrame, order_by: str) -> DataFrame:
+    used = postings.drop(*[name for name in UNUSED_COLUMNS if name != "job_id"])
+    rows = nans_to_nulls(used if "job_id" in used.columns else postings)
+    firsts = first_per_key(rows, _identity(rows, "job_id", order_by), order_by, _copies=F.count("*"))
+    return firsts.withColumn("_complete", is_complete()).drop(*UNUSED_COLUMNS)
+
+
+def _count_removals(jobs: DataFrame) -> DataFrame:
     return jobs.agg(
         total(F.col("_copies")).alias("n_rows"),
         total(F.col("_copies") - 1).alias("repeats_removed"),

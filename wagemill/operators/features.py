@@ -10,7 +10,10 @@ from wagemill.functions.numbers import finite, flag
 from wagemill.functions.text import map_values, strip, tidy
 from wagemill.functions.times import days_between
 from wagemill.operators.counts import as_texts, count_values
+from wagemill.operators.joins import lookup_join
+from wagemill.operators.ordering import with_rank
 from wagemill.schema import SALARY_FEATURES, TARGET, require_columns
+from wagemill.session import materialize
 
 ENGINEERED_COLUMNS = (
     "days_open",
@@ -35,8 +38,6 @@ FEATURE_SOURCES = (
     *SALARY_FEATURES.categorical,
 )
 
-MAX_INDICATORS = 1000
-
 
 def with_engineered_inputs(df: DataFrame, days_open: Column, num_skills: Column) -> DataFrame:
     """Add the eleven engineered inputs.
@@ -96,16 +97,38 @@ def exclude_value(df: DataFrame, column: str, value: object) -> DataFrame:
     return df.filter(~F.col(column).eqNullSafe(value))
 
 
-def one_hot(df: DataFrame, prefixes: Mapping[str, str], drop_first: bool = True) -> DataFrame:
-    """Replace each column in ``prefixes`` by a boolean ``<prefix>_<value>`` for each value that occurs.
+def one_hot_long(df: DataFrame, key: str, prefixes: Mapping[str, str], drop_first: bool = True) -> DataFrame:
+    """For each row's ``key`` and each ``indicator_name``, ``<prefix>_<value>``, whether it ``is_set``.
+
+    There is an indicator for every value that occurs in a column of ``prefixes``, however many they are. With
+    ``drop_first`` the smallest value of each column gets none, since the others imply it.
+    """
+    values = count_values(df, as_texts(prefixes)).select("column_name", "value").dropna()
+    vocabulary = materialize(with_rank(values, ["value"], ["column_name"]))
+    sizes = dict(vocabulary.groupBy("column_name").count().collect())
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), F.lit(sizes.get(name, 0)).alias("n_values"), text.alias("own"))
+        for name, text in as_texts(prefixes).items()
+    ]
+    first_rank = 2 if drop_first else 1
+    rows = df.select(F.col(key).alias("key"), F.inline(F.array(*cells))).filter(F.col("n_values") >= first_rank)
+    slots = rows.withColumn("rank_no", F.explode(F.sequence(F.lit(first_rank), F.col("n_values").cast("bigint"))))
+    return lookup_join(slots, vocabulary, ["column_name", "rank_no"], ["key"], "inner").select(
+        F.col("key").alias(key),
+        F.concat(map_values(F.col("column_name"), prefixes), F.lit("_"), "value").alias("indicator_name"),
+        F.col("own").eqNullSafe(F.col("value")).alias("is_set"),
+    )
+
+
+def one_hot(df: DataFrame, prefixes: Mapping[str, str], drop_first: bool = True, max_values: int = 1000) -> DataFrame:
+    """Replace the columns in ``prefixes`` by the indicators of :func:`one_hot_long`, as boolean columns.
 
-    With ``drop_first`` the smallest value of each column gets none, since the others imply it. Each value
-    becomes a column, so more than ``MAX_INDICATORS`` of them are refused; ordinal codes suit those.
+    The values become part of the schema, so more than ``max_values`` of them are refused.
     """
     values = count_values(df, as_texts(prefixes)).select("column_name", "value").dropna()
-    found = values.limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"the columns {list(prefixes)} hold more than {MAX_INDICATORS} values")
+    found = values.limit(max_values + 1).collect()
+    if len(found) > max_values:
+        raise ValueError(f"the columns {list(prefixes)} hold more than {max_values} values; use one_hot_long")
     indicators = {}
     for column, prefix in prefixes.items():
         labels = sorted(row.value for row in found if row.column_name == column)

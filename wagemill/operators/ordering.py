@@ -98,11 +98,12 @@ def top_rows(df: DataFrame, largest: Sequence[str], k: int) -> DataFrame:
     )
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
-    """For each key, the row with the lowest ``order_by``. Null keys count as one key.
+def first_per_key(df: DataFrame, key: Sequence[str], order_by: str, **aggregates: Column) -> DataFrame:
+    """For each key, the row with the lowest ``order_by`` and any ``aggregates``. Null keys count as one key.
 
     This is an aggregation, so each task forwards one row per key, however often the key repeats.
     """
     others = [name for name in df.columns if name not in key]
-    firsts = df.groupBy(*key).agg(F.min_by(F.struct(*others), order_by).alias("_first"))
-    return firsts.select(*key, "_first.*").select(*df.columns)
+    first = F.min_by(F.struct(*others), order_by).alias("_first")
+    firsts = df.groupBy(*key).agg(first, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return firsts.select(*key, "_first.*", *aggregates).select(*df.columns, *aggregates)

@@ -1,12 +1,13 @@
 """Where the jobs keep what they hand on to each other."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import SparkSession
 
 from wagemill.session import scratch_folder
-from wagemill.sources.tables import ParquetTable, StoredTable
+from wagemill.sources.tables import ParquetTable, PublishedTable, StoredTable
 
 # The artifacts of a run that can be loaded for serving, and the run id under which hand-placed ones lie.
 MODEL = "model"
@@ -43,6 +44,10 @@ class Workspace:
         """The path of an output of one run. No later run touches it, so what is being served stays whole."""
         return self.path("artifacts", run_id, name)
 
+    def run_matrix(self, run_id: str, split: str) -> ParquetTable:
+        """The 'train' or 'test' matrix that one run made."""
+        return ParquetTable(self.artifact(run_id, f"{split}_matrix"))
+
     @property
     def staging(self) -> str:
         return self.path("staging")
@@ -52,12 +57,12 @@ class Workspace:
         return self.postings_store or self.table("postings")
 
     @property
-    def train_matrix(self) -> ParquetTable:
-        return self.table("matrices", "train")
+    def train_matrix(self) -> PublishedTable:
+        return PublishedTable(self.matrix_metadata, partial(self.run_matrix, split="train"))
 
     @property
-    def test_matrix(self) -> ParquetTable:
-        return self.table("matrices", "test")
+    def test_matrix(self) -> PublishedTable:
+        return PublishedTable(self.matrix_metadata, partial(self.run_matrix, split="test"))
 
     @property
     def matrix_metadata(self) -> str:

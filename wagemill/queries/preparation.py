@@ -13,7 +13,7 @@ from wagemill.operators.runs import PREPROCESSING_EXPERIMENT
 from wagemill.plans.preprocess import labelled_inputs, preprocess
 from wagemill.plans.workspace import Workspace
 from wagemill.schema import MATRIX_KEY, SALARY_FEATURES
-from wagemill.session import materialize, scratch_folder
+from wagemill.session import materialize, scratch_folder, store
 from wagemill.sources.run_records import Run
 from wagemill.sources.tables import read_table, table_path
 from wagemill.streaming.postings import CleanPostingsStream
@@ -26,9 +26,9 @@ TEXT_INPUTS = SALARY_FEATURES.categorical
 
 def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings without repeated jobs, incomplete rows and unused columns. What was removed is logged."""
-    postings = read_table(spark, data_dir, "postings")
-    logger.info("Cleaning: %s", cleaning.cleaning_summary(postings).first().asDict())
-    return cleaning.clean_postings(postings)
+    cleaned, removed = cleaning.clean_and_count(read_table(spark, data_dir, "postings"))
+    logger.info("Cleaning: %s", removed.asDict())
+    return cleaned
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +52,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators of the employment and remote types that occur, as one row per posting and indicator."""
     prefixes = {"employment_label": "emp", "remote_type": "remote"}
     labels = features.analyst_view(read_table(spark, data_dir, "postings")).select("row_no", *prefixes)
-    wide = features.one_hot(labels, prefixes)
-    names = wide.drop("row_no").columns
-    indicators = F.map_from_arrays(F.lit(names), F.array(*names)).cast("map<string, boolean>")
-    return wide.select("row_no", F.explode(indicators).alias("indicator_name", "is_set"))
+    return features.one_hot_long(labels, "row_no", prefixes)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +141,7 @@ def _fit_and_apply(spark: SparkSession, data_dir: str, estimator: transforms.Cou
 
 
 def _saved_preprocessor(spark: SparkSession, data_dir: str) -> PreprocessorModel:
-    inputs = materialize(labelled_inputs(read_table(spark, data_dir, "postings")))
+    inputs = store(labelled_inputs(read_table(spark, data_dir, "postings")))
     return _keep(spark, Preprocessor().fit(inputs))
 
 

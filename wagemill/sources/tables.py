@@ -1,6 +1,6 @@
 """Stored tables: Parquet folders, and tables in a database reached over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -39,19 +39,31 @@ class ParquetTable:
         rows.write.mode("append").parquet(self.path)
 
 
+@dataclass(frozen=True)
+class PublishedTable:
+    """A Parquet table of which every run writes a version of its own. A JSON document names the one in force."""
+
+    document: str
+    of_run: Callable[[str], ParquetTable]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.of_run(files.read_json(spark, self.document)["run_id"]).read(spark)
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A table in a database, created from the types of the first rows written to it.
 
     ``options`` are passed to Spark's JDBC source and carry the credentials. Reads are split over up to
     ``connections`` ranges of the integer column ``split_by``, and writes use no more connections than that.
+    Text goes into the database's own type without a length limit, unless ``text_type`` names another.
     """
 
     url: str
     name: str
     split_by: str | None = None
     connections: int = 16
-    text_type: str = "VARCHAR(1024)"
+    text_type: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -70,7 +82,7 @@ class JdbcTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         text_types = ", ".join(f"`{name}` {self.text_type}" for name in text_columns(rows))
-        definition = {"createTableColumnTypes": text_types} if text_types else {}
+        definition = {"createTableColumnTypes": text_types} if self.text_type and text_types else {}
         return rows.write.format("jdbc").options(**self._options(batchsize="10000", **definition))
 
     def _options(self, **defaults: str) -> dict[str, str]:
