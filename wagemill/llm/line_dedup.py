@@ -3,6 +3,9 @@
 A line is cut into one segment more than the edits allowed, so any line near it holds one of them unchanged, and
 close to the same place. Segments are indexed by the length of their line and their number. Each line probes the
 indexes of its own and of slightly shorter lengths, with the few substrings that could be such a segment.
+
+Lines made from one template can crowd an index entry. Such an entry is split once more, by characters instead of
+places, and what is still large is compared in tiles. Neither step loses a pair.
 """
 
 from collections.abc import Iterator
@@ -89,11 +92,20 @@ def _lines_near_earlier_ones(lines: DataFrame, max_edits: int, slice_rows: int,
     entries = partial(_segments_and_probes, max_edits=max_edits)
     schema = "key bigint, line_id bigint, is_segment boolean"
     shared = keep(repeated_keys(lines.select("line_id", "text"), ["line_id"], entries, schema))
-    indexed = keep(shared.filter("is_segment").select("key").distinct())
-    hits = lookup_join(shared, indexed, ["key"], ["line_id"], "inner")
-    hits = hits.groupBy("line_id").agg(F.collect_list(F.struct("key", "is_segment")).alias("hits"))
-    members = keep(lines.join(hits, "line_id")).select(*lines.columns, F.inline("hits"))
-    tiles = tiled(members, "line_id", slice_rows, keep)
+    crowded = (F.count("*") > slice_rows).alias("crowded")
+    sizes = shared.groupBy("key").agg(F.max("is_segment").alias("indexed"), crowded)
+    hits = lookup_join(shared, keep(sizes.filter("indexed").drop("indexed")), ["key"], ["line_id"], "inner")
+    hits = hits.groupBy("line_id").agg(F.collect_list(F.struct("key", "is_segment", "crowded")).alias("hits"))
+
+    @F.arrow_udf("array<bigint>")
+    def class_hashes(texts: pa.Array) -> pa.Array:
+        blocks = (batches.decoded(texts[start:stop]) for start, stop in batches.text_cuts(texts))
+        return pa.array([row for block in blocks for row in _class_hashes(block, max_edits)], pa.list_(pa.int64()))
+
+    found = keep(lines.join(hits, "line_id").withColumn("classes", class_hashes("text"))).select("*", F.inline("hits"))
+    finer_keys = F.transform("classes", lambda of_class: F.xxhash64("key", of_class))
+    keys = F.when(F.col("crowded"), finer_keys).otherwise(F.array("key"))
+    tiles = tiled(found.select(*lines.columns, "is_segment", F.explode(keys).alias("key")), "line_id", slice_rows, keep)
     return tiles.mapInArrow(partial(_verified, max_edits=max_edits), "line_id bigint")
 
 
@@ -138,6 +150,20 @@ def _characters(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return batches.code_points("".join(lines)), batches.offsets([len(line) for line in lines])
 
 
+def _class_hashes(lines: list[str], max_edits: int) -> np.ndarray:
+    """Deal all characters into classes, and hash what each line has of each class, in order.
+
+    An edit touches two classes at most. With one class more than that allows for, near lines agree in one.
+    """
+    points, bounds = _characters(lines)
+    n_classes, hashes = 2 * max_edits + 1, []
+    for class_no in range(n_classes):
+        places = np.flatnonzero(points % n_classes == class_no)
+        edges = points.itemsize * np.searchsorted(places, bounds)
+        hashes.append(batches.slice_hashes(points[places].tobytes(), edges[:-1], edges[1:], seed=class_no))
+    return np.column_stack(hashes)
+
+
 def _pair_parities(lines: list[str]) -> np.ndarray:
     """Each pair of neighbouring characters flips one of a line's 64 bits. Near lines differ in few of them."""
     points, bounds = _characters(lines)
