@@ -8,7 +8,7 @@ from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import BENCHMARK, ODD_ROWS, SHARED, numbered, prose, sample_rows, table, with_clashing_columns
 from tests.rows import frame
-from wagemill.llm import queries
+from wagemill.llm import decontamination, queries
 from wagemill.llm.decontamination import ContainmentSettings, contained_items, drop_contaminated
 
 pytestmark = pytest.mark.usefixtures("sql_functions_only")
@@ -44,6 +44,23 @@ def test_items_of_every_size_at_the_threshold_in_documents_of_every_size(spark):
     assert_same_rows(found, brute_force.contained_items(rows, items))
 
 
+def test_an_instruction_that_all_items_share_makes_no_document_a_candidate(spark, monkeypatch):
+    instruction = prose("instruction", 14)
+    items = [{"item_id": no, "text": f"{instruction} question{no} {prose(no, 9)}"} for no in range(60)]
+    rows = numbered([f"{prose(no, 30, 'north')} {instruction}" for no in range(50)] + [items[7]["text"]])
+    verify, n_candidates = decontamination._verified, []
+
+    def counting(candidates, *others):
+        n_candidates.append(candidates.count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    for benchmark in (items, [*items, {"item_id": 99, "text": f"{instruction} only"}]):
+        found = contained_items(table(spark, rows), frame(spark, BENCHMARK, benchmark)).collect()
+        assert_same_rows(found, brute_force.contained_items(rows, benchmark))
+    assert n_candidates == [1, 52]
+
+
 def test_odd_rows_and_items(spark):
     docs, items = map(with_clashing_columns, (table(spark, ODD_ROWS), frame(spark, BENCHMARK, ODD_ITEMS)))
     expected = brute_force.contained_items(ODD_ROWS, ODD_ITEMS)

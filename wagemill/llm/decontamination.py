@@ -8,22 +8,25 @@ Miller, 2016), sets are partitioned by size, and the bounds of two partitions te
   the item's q - m + 1 least.
 - It is among the k least of a document with up to u shingles, except with a chance of (1 - k/u) ** m at most.
 
-A document and an item whose signatures meet are then compared by their shingles themselves. Everything here is
+Shingles that many items have, such as the instruction above every question, come last in a signature and do not
+count towards m. Otherwise each document with that phrase would meet all of those items.
+
+A document and an item whose signatures meet are then compared by all their shingles themselves. Everything here is
 built from SQL functions.
 """
 
 from dataclasses import dataclass
 from decimal import Decimal
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagemill.llm.cluster import steps, stored
+from wagemill.llm.cluster import Keep, steps, stored
 from wagemill.llm.documents import DOCUMENT_KEY, Documents
 from wagemill.operators.joins import fits_broadcast, lookup_join
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{N}\p{M}]+"
+_MOST_ITEMS_OF_A_RARE_SHINGLE = 16
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,8 @@ class ContainmentSettings:
         return Decimal(str(self.min_containment))
 
     def signature_share(self, item_partition: int) -> float:
-        """k / u for a document's signature, against the items with ``2 ** item_partition`` shingles or more."""
-        return 1 - self.miss_rate ** (1 / ceil(self.threshold * 2**item_partition))
+        """k / u for a document's signature, against the items whose m is ``2 ** item_partition`` or more."""
+        return 1 - self.miss_rate ** (1 / 2**item_partition)
 
 
 def contained_items(
@@ -60,7 +63,8 @@ def contained_items(
     """For every row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` in it, and their ``max_containment``.
 
     Words are runs of letters and digits, in any case. A document contains an item if it has ``min_containment`` of
-    the item's distinct shingles, anywhere in its text. An item with fewer words than a shingle must occur whole.
+    the item's distinct shingles, anywhere in its text, however long that is. An item with fewer words than a
+    shingle must occur whole.
 
     Null and empty texts contain nothing, and null and empty items are in nothing. A clean row has no ids and a
     containment of 0. An item with a null id contaminates, but is not listed. Rows with null or repeated ids each
@@ -93,10 +97,11 @@ def _findings(corpus: Documents, benchmark: DataFrame, settings: ContainmentSett
     texts = corpus.keyed()
     with steps(texts.sparkSession) as keep:
         items = keep(_distinct_items(benchmark, settings))
-        least_partitions = dict(items.groupBy("width").agg(F.min("partition")).collect())
+        index = keep(_signature_index(items, keep))
+        least_partitions = dict(index.groupBy("width").agg(F.min("partition")).collect())
         shares = {width: settings.signature_share(partition) for width, partition in least_partitions.items()}
         probes = _signatures(texts, shares or {settings.shingle_words: 0.0})
-        met = lookup_join(probes, keep(_signature_index(items)), ["hash"], DOCUMENT_KEY, "inner")
+        met = lookup_join(probes, index.drop("width"), ["hash"], DOCUMENT_KEY, "inner")
         share = F.array(*[F.lit(settings.signature_share(partition)) for partition in range(31)])[F.col("partition")]
         candidates = met.filter(F.col("rank") < F.ceil(share * F.col("size_bound")))
         candidates = keep(candidates.select(*DOCUMENT_KEY, "width", "item").distinct())
@@ -112,15 +117,21 @@ def _distinct_items(benchmark: DataFrame, settings: ContainmentSettings) -> Data
     items = items.groupBy("words").agg(F.collect_set("id").alias("ids"))
     items = items.withColumn("width", F.least(F.size("words"), F.lit(settings.shingle_words)))
     items = items.select(F.monotonically_increasing_id().alias("item"), "ids", "width", _shingles().alias("shingles"))
-    size = F.size("shingles")
-    needed = F.ceil(size * F.lit(settings.threshold)).cast("int")
-    return items.withColumns({"needed": needed, "partition": F.length(F.bin(size)) - 1})
-
-
-def _signature_index(items: DataFrame) -> DataFrame:
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " "))))
-    signature = F.slice(hashes, 1, F.size("shingles") - F.col("needed") + 1)
-    return items.select("item", "partition", F.explode(signature).alias("hash"))
+    return items.withColumn("needed", F.ceil(F.size("shingles") * F.lit(settings.threshold)).cast("int"))
+
+
+def _signature_index(items: DataFrame, keep: Keep) -> DataFrame:
+    """Each ``hash`` of each item's signature, with the item's size ``partition``."""
+    shingles = items.select("item", "width", "needed", F.size("shingles").alias("size"), F.explode("shingles"))
+    hashes = shingles.withColumn("hash", F.xxhash64(F.split("col", " "))).drop("col")
+    common = keep(hashes.groupBy("hash").count().filter(F.col("count") > _MOST_ITEMS_OF_A_RARE_SHINGLE))
+    of_item = Window.partitionBy("item")
+    rare_needed = F.greatest(F.col("needed") - F.count("count").over(of_item), F.lit(1))
+    rank = F.row_number().over(of_item.orderBy(F.asc_nulls_first("count"), "hash"))
+    ranked = lookup_join(hashes, common, ["hash"], ["item"]).withColumns(
+        {"rank": rank, "partition": F.length(F.bin(rare_needed)) - 1}
+    )
+    return ranked.filter("rank <= size - needed + 1").select("item", "width", "partition", "hash")
 
 
 def _signatures(texts: DataFrame, shares: dict[int, float]) -> DataFrame:
@@ -142,7 +153,8 @@ def _signatures(texts: DataFrame, shares: dict[int, float]) -> DataFrame:
 def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
     """The candidates whose document has enough of the item's shingles, with their ``containment`` and ``ids``."""
     suspects = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_set("width").alias("widths"))
-    present = _with_words(texts.join(_small_side(suspects), DOCUMENT_KEY)).withColumn("width", F.explode("widths"))
+    suspects = texts.join(_small_side(suspects), DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
+    present = _with_words(suspects).withColumn("width", F.explode("widths"))
     present = present.select(*DOCUMENT_KEY, F.explode(_shingles()).alias("shingle"))
     pairs = lookup_join(candidates.drop("width"), items, ["item"], DOCUMENT_KEY, "inner")
     pair = [*DOCUMENT_KEY, "item", "needed", "size"]
