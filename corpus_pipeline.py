@@ -3,8 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given. An empty table stays empty;
 how nulls, ties and repeated rows are treated is told by each operator.
+
+As a command, ``python corpus_pipeline.py TABLES OUTPUT`` writes the mix to a new Parquet folder.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +21,7 @@ from wagemill.llm.line_dedup import remove_repeated_lines
 from wagemill.llm.mixing import Mix
 from wagemill.llm.queries import MIX_SETTINGS, SOURCE_WEIGHTS
 from wagemill.llm.simhash import drop_near_duplicates
+from wagemill.session import build_session
 from wagemill.sources.tables import read_table
 
 
@@ -69,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the mix so that its files, in the order of their names, hold the blocks in the order of training."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args(argv)
+    run(build_session(), args.tables).orderBy("slot", "position").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -25,7 +25,7 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     marginals, pair_counts = np.zeros_like(scores), np.zeros_like(transitions)
     for first, length in zip(np.cumsum(lengths) - lengths, lengths):
         places, paths = np.arange(first, first + length), list(product(range(3), repeat=length))
-        odds = np.exp([scores[path, places].sum() + sum(transitions[pair] for pair in pairwise(path)) for path in paths])
+        odds = np.exp([scores[path, places].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
         for path, chance in zip(paths, odds / odds.sum()):
             marginals[path, places] += chance
             for pair in pairwise(path):

@@ -65,5 +65,6 @@ def test_the_query_agrees_with_plain_python_and_with_the_labels(spark, sample_di
     judged = queries.quality_verdicts(spark, sample_dir)
     assert_same_rows(judged.select(*BASE_COLUMNS).collect(), expected_statistics(sample_rows(sample_dir)))
     kept = dict(judged.filter("NOT base_failed").select("doc_id", "kept").collect())
-    agreed = [kept[row["doc_id"]] == row["quality"] for row in sample_rows(sample_dir, "labels") if row["doc_id"] in kept]
+    labels = sample_rows(sample_dir, "labels")
+    agreed = [kept[row["doc_id"]] == row["quality"] for row in labels if row["doc_id"] in kept]
     assert sum(agreed) >= 0.97 * len(agreed)

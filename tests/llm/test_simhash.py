@@ -54,5 +54,6 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_the_query(spark, sample_dir):
-    expected = [(no, f"{value:016x}", least) for no, value, least in brute_force.simhash_groups(sample_rows(sample_dir))]
+    groups = brute_force.simhash_groups(sample_rows(sample_dir))
+    expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in groups]
     assert_same_rows(queries.simhash_groups(spark, sample_dir).collect(), expected)

@@ -52,7 +52,8 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_kept_words_keep_their_layout_under_other_column_names(spark):
-    docs = table(spark, numbered(["b c d", " a\n\nb  c\td e\r\nf "])).selectExpr("doc_id AS no", "text AS body", "1 AS text")
+    docs = table(spark, numbered(["b c d", " a\n\nb  c\td e\r\nf "]))
+    docs = docs.selectExpr("doc_id AS no", "text AS body", "1 AS text")
     cut = remove_repeated_passages(docs, 3, 2, id_column="no", text_column="body").orderBy("no").collect()
     assert [(row.kept_text, row.text) for row in cut] == [("b c d", 1), (" a\n\ne\r\nf ", 1)]
 

@@ -55,7 +55,8 @@ def test_crowded_cores_are_split_without_losing_a_match(spark, min_bytes, shard_
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    assert_same_rows(results(with_clashing_columns(table(spark, ODD_ROWS))), brute_force.without_repeated_bytes(ODD_ROWS))
+    found = results(with_clashing_columns(table(spark, ODD_ROWS)))
+    assert_same_rows(found, brute_force.without_repeated_bytes(ODD_ROWS))
     assert results(table(spark, [])) == []
 
 

@@ -91,8 +91,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     ``lang_spans`` lists the stretches of one language, by character positions from 0.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model knows no language.
-    Repeated rows are each labelled, and an empty table stays empty. Input columns with the names of the results
-    are replaced. Nothing is shuffled.
+    A very long text is labelled to its last word. Repeated rows are each labelled, and an empty table stays empty.
+    Input columns with the names of the results are replaced. Nothing is shuffled.
     """
     return with_results(docs, text_column, _predictor(docs, model)("text"))
 

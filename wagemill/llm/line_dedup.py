@@ -43,9 +43,9 @@ def remove_repeated_lines(
     id, or above it) is equal to it, or if both have ``min_chars`` characters and lie within ``max_edits`` edits.
     Lines without a word always stay. ``slice_rows`` bounds the lines of one index entry in a task, and no result.
 
-    A null text is one empty line. Rows with the same id and text are one document; other ties are ordered by a
-    hash of the text, and a null id comes last. An empty table stays empty. Input columns with the names of the
-    results are replaced.
+    A null text is one empty line, and lines of any length are compared whole. Rows with the same id and text are
+    one document; other ties are ordered by a hash of the text, and a null id comes last. An empty table stays
+    empty. Input columns with the names of the results are replaced.
     """
     if not 0 <= max_edits < min_chars / 3:
         raise ValueError("max_edits must be at least 0, and less than a third of min_chars")

@@ -69,7 +69,8 @@ class Mix:
     is short. The same rows and seed give the same mix, however they are partitioned.
 
     Null is a source like any other. Null and empty texts, and sources without a positive weight, give nothing.
-    Rows with null or repeated ids each count. An empty table gives an empty mix. Other columns are not read.
+    A very long text runs over many blocks. Rows with null or repeated ids each count. An empty table gives an empty
+    mix. Other columns are not read.
     """
 
     def __init__(

@@ -83,7 +83,8 @@ def judge_quality(
     kept up to the anomaly score that misjudges the fewest labelled documents (1 is good, 0 is bad).
 
     Null labels and labels without a document are ignored, and the worst of several labels counts. Rows with null
-    or repeated ids are each judged. An empty table gives no rows. Other input columns are not read.
+    or repeated ids are each judged, on the whole text however long it is. An empty table gives no rows. Other input
+    columns are not read.
     """
     spark = docs.sparkSession
     supply_library(spark)

@@ -17,6 +17,7 @@ from wagemill.llm.substring_dedup import remove_repeated_passages
 from wagemill.llm.suffix_dedup import remove_repeated_bytes
 from wagemill.llm.token_counts import count_tokens
 from wagemill.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from wagemill.session import on_all_cores
 from wagemill.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -38,20 +39,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the base rules and the isolation forest keep it."""
-    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    judged = judge_quality(_dealt_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
     return judged.drop("n_lines", "n_capitals", "n_top_word")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group under links of four differing bits at most."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(_dealt_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. The vocabulary is in ``tokenizer_dir``, by default in ``$TOKENIZER_DIR``."""
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE
-    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    counted = count_tokens(_dealt_documents(spark, data_dir), vocabulary)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
@@ -84,7 +85,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third of the documents marked ``held_out``."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    found = identify_languages(docs, fit_language_model(docs.filter(~F.col("held_out"))))
+    found = identify_languages(on_all_cores(docs), fit_language_model(docs.filter(~F.col("held_out"))))
     n_spans = F.size("lang_spans").cast("bigint").alias("n_spans")
     return found.select("doc_id", "held_out", "lang_pred", "score", n_spans)
 
@@ -95,5 +96,9 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_removed", "kept_text")
 
 
+def _dealt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "documents"))
+
+
 def _digest(kept: Column) -> Column:
     return F.sha2(kept, 256).alias("kept_sha256")

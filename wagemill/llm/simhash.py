@@ -46,9 +46,11 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row: ``doc_id``, its 64-bit ``fingerprint``, and ``component_id``, the least id that it can reach.
 
-    A-Z is lower-cased. A text with fewer words than a shingle is one shingle. Null and empty texts have the
-    fingerprint 0, which links like any other. Rows with null or repeated ids each get a result; a group without
-    any id has a null ``component_id``. An empty table gives no rows. Other input columns are not read.
+    A-Z is lower-cased. Every shingle counts, however long the text; one with fewer words is a single shingle.
+
+    Null and empty texts have the fingerprint 0, which links like any other. Rows with null or repeated ids each get
+    a result; a group without any id has a null ``component_id``. An empty table gives no rows. Other input columns
+    are not read.
     """
     return _grouped(Documents(docs, id_column, text_column), settings).select("doc_id", "fingerprint", "component_id")
 

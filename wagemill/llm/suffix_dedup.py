@@ -69,9 +69,9 @@ def remove_repeated_bytes(
     smaller id, or in the same one. Overlaps count, and all strings are judged on the input. A cut can fall inside
     a character, so what is left is binary. ``shard_bytes`` bounds the work of one suffix array, and no result.
 
-    A null text is empty, and a text shorter than ``min_bytes`` stays whole. Rows with the same id and text are one
-    document; other ties are ordered by a hash of the text, and a null id comes last. An empty table stays empty.
-    Input columns with the names of the results are replaced.
+    A null text is empty, a text shorter than ``min_bytes`` stays whole, and a very long one is searched to its end.
+    Rows with the same id and text are one document; other ties are ordered by a hash of the text, and a null id
+    comes last. An empty table stays empty. Input columns with the names of the results are replaced.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -111,9 +111,10 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to every row.
 
-    Whole texts are counted, without begin or end tokens. A special string inside a text is one token. A null or
-    empty text has no tokens, repeated rows are each counted, and an empty table stays empty. Input columns with
-    the names of the results are replaced. Nothing is shuffled; only the vocabulary is broadcast.
+    Texts of any length are counted whole, without begin or end tokens. A special string inside a text is one token.
+
+    A null or empty text has no tokens, repeated rows are each counted, and an empty table stays empty. Input
+    columns with the names of the results are replaced. Nothing is shuffled; only the vocabulary is broadcast.
     """
     supply_library(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))

@@ -107,7 +107,7 @@ def filter_urls(
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``n_strict_hits``, ``n_soft_terms`` and ``soft_weight``.
 
     The longest rule that fits decides; between equally long ones, a block wins. Without a rule, ``rule`` is null
-    and the vocabulary decides, on the whole URL with its percent escapes decoded and in any case.
+    and the vocabulary decides, on the whole URL however long, with its percent escapes decoded and in any case.
 
     A URL that is null or has no ``://`` has an empty host and path. Repeated rows are each judged, and an empty
     table stays empty. Input columns with the names of the results are replaced. Nothing is shuffled.
