@@ -5,6 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from tests.rows import csv_lines, posting
 from wagemill.cli import main
 from wagemill.sources.tables import table_path
 
@@ -39,11 +40,14 @@ def test_from_deliveries_to_the_dashboard(command, sample_dir, tmp_path):
     assert outcome("reload")["rows_loaded"] == n_loaded > 0
     assert outcome("preprocess")["train_rows"] < n_loaded
     run_id = outcome("train", "--trees", 5, "--trials", 0)["run_id"]
+    assert outcome("deploy", table_path(sample_dir, "score_requests"))["model_version"] == run_id
+    assert not outcome("log-status")["exists"]
     scored = outcome("score", table_path(sample_dir, "score_requests"), "--audit")
     assert scored["model_version"] == run_id and scored["requests"]["ok"] > 0
-    outcome("serve", table_path(sample_dir, "request_bodies"), "--clears", table_path(sample_dir, "cache_clears"))
+    outcome("serve", table_path(sample_dir, "request_bodies"))
+    assert outcome("clear-cache")["status"] == "success"
     metrics = outcome("monitor", "--days", 100)
-    assert metrics["n_current_rows"] > scored["requests"]["ok"]
+    assert metrics["n_current_rows"] == outcome("log-status")["n_records"] > scored["requests"]["ok"]
     assert outcome("dashboard")["tiles"][0]["alert_triggered"] == metrics["alert_triggered"]
 
 
@@ -54,3 +58,15 @@ def test_the_exit_status_tells_of_failure(command, tmp_path):
     assert command("watch-postings", tmp_path / "absent") == (1, None)
     assert command("monitor") == (1, None)
     assert command("train") == (1, None)
+
+
+def test_every_delivered_file_is_reported(command, spark, workspace, tmp_path):
+    valid = "\n".join(csv_lines([posting(no) for no in range(100)]))
+    contents = {"zero.csv": "", "UP.CSV": valid, "_u.csv": valid, "break.csv": valid.replace("Python, ", "Python,\n")}
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_text(content)
+    for options, status in (((), "unreadable"), (("--multiline",), "loaded")):
+        assert command("ingest", tmp_path / "in", *options)[0] == 0
+        report = dict(workspace.table("reports", "ingest").read(spark).select("file_name", "status").collect())
+        assert report == {"zero.csv": "unreadable", "UP.CSV": "loaded", "_u.csv": "unreadable", "break.csv": status}

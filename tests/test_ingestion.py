@@ -246,7 +246,8 @@ def test_text_gets_no_length_limit_in_a_database_unless_one_is_asked_for(spark):
         return rows.write.format("jdbc").options.call_args.kwargs
 
     assert "createTableColumnTypes" not in options(JdbcTable("jdbc:made-up", "postings"))
-    assert options(JdbcTable("jdbc:made-up", "postings", text_type="CHAR(9)"))["createTableColumnTypes"] == "`v` CHAR(9)"
+    limited = JdbcTable("jdbc:made-up", "postings", text_type="CHAR(9)")
+    assert options(limited)["createTableColumnTypes"] == "`v` CHAR(9)"
 
 
 def test_rules_count_offending_rows_and_skip_absent_columns(spark):

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -9,13 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
+from tests.plan_checks import n_scans, recorded_plans
 from tests.rows import LOG, at, column, frame, write_parquet
-from wagemill.operators import dashboard, drift
+from wagemill.operators import dashboard, drift, quality
 from wagemill.operators.alerts import MEASUREMENTS, with_alerts
-from wagemill.operators.monitoring import current_window
+from wagemill.operators.counts import as_numbers, count_values
+from wagemill.operators.monitoring import as_monitored, current_window
+from wagemill.operators.ordering import SortedRanges
+from wagemill.operators.window_drift import Baseline
 from wagemill.plans.monitor import backfill, monitor
 from wagemill.queries import monitoring, monitoring_sql
-from wagemill.sources import logs
+from wagemill.sources import files, logs
+from wagemill.sources.drift_log import DriftLog
 from wagemill.sources.tables import read_table
 
 
@@ -126,7 +132,7 @@ def test_appending_changes_the_layout_without_touching_old_files(spark, tmp_path
     path = str(tmp_path / "log")
     rows = frame(spark, {"a": "bigint", "b": "double", "c": "double"}, [{"a": 1, "b": 2, "c": 3}])
     assert logs.append_to_log(rows, path, {"a": "double", "b": "double"}) == logs.LayoutChange([], [])
-    old_files = {file: file.read_bytes() for file in Path(path).glob("*.parquet")}
+    old_files = {file: file.read_bytes() for file in Path(path).rglob("*.parquet")}
 
     change = logs.append_to_log(rows, path, {"c": "double", "a": "double", "d": "string"})
     assert change == logs.LayoutChange(dropped=["b"], added=["c", "d"])
@@ -134,3 +140,81 @@ def test_appending_changes_the_layout_without_touching_old_files(spark, tmp_path
     assert all(file.read_bytes() == content for file, content in old_files.items())
     with pytest.raises(ValueError, match="other types"):
         logs.append_to_log(rows, path, {"a": "string"})
+
+
+def test_a_dropped_column_is_gone_for_every_reader_and_null_if_it_returns(spark, tmp_path):
+    path, types = tmp_path / "log.parquet", {"a": "bigint", "b": "double"}
+    write_parquet(path / "old.parquet", types, [{"a": 1, "b": 1}])
+
+    def append_and_read(number, layout):
+        logs.append_to_log(frame(spark, types, [{"a": number, "b": number}]), str(path), layout)
+        by_path, by_name = logs.read_log(spark, str(path)), logs.read_named_logs(spark, str(tmp_path)).drop("log_name")
+        assert sorted(by_path.collect()) == sorted(by_name.collect())
+        return sorted(by_path.collect())
+
+    assert append_and_read(2, types) == [(1, 1), (2, 2)]
+    assert append_and_read(3, {"a": "bigint"}) == [(1,), (2,), (3,)]
+    assert append_and_read(4, types) == [(1, None), (2, None), (3, None), (4, 4)]
+
+
+def test_the_drift_log_finishes_a_torn_batch_and_reads_only_recent_days(spark, tmp_path, monkeypatch):
+    times = ["2025-01-01", "2025-03-03T23:00:00", "2025-03-10", "2025-06-01", "never"]
+    entries = frame(spark, LOG, [{"entry_no": no, "logged_at": time} for no, time in enumerate(times)])
+    log, move = DriftLog(spark, str(tmp_path / "log")), files.move
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(files, "move", lambda *arguments: move(*arguments) or 1 / 0)
+        log.append(entries, "first")
+    log.append(entries, "first")
+    log.append(entries.limit(0), "second", entries.filter("entry_no = 3").withColumn("logged_in", F.lit("first")))
+    assert sorted(row.entry_no for row in logs.read_log(spark, log.path).collect()) == [0, 1, 2, 4]
+    assert sorted(row.entry_no for row in log.recent(7).collect()) == [1, 2, 4]
+    assert not any("2025-01-01" in name for name in log.recent(7).inputFiles())
+
+
+def test_the_monitor_sums_up_quality_from_its_counts(spark, odd_dir, workspace):
+    baseline, log = read_table(spark, odd_dir, "train_matrix"), read_table(spark, odd_dir, "prediction_log")
+    sides = baseline, as_monitored(log)
+    summary = quality.quality_summary_of_counts(drift.paired_counts(*sides), *sides)
+    assert_matches_sql(summary, connect(odd_dir), monitoring_sql.OVERALL_QUALITY)
+    with recorded_plans(spark) as plans:
+        monitor(baseline, log, workspace)
+    assert (n_scans(plans, "train_matrix.parquet"), n_scans(plans, "prediction_log.parquet")) == (2, 3)
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_window_gets_the_result_of_a_comparison_of_its_own_in_every_test(spark):
+    generator, spreads = random.Random(6), {"far": 900, "few": 4, "sparse": 60, "three": 3, "two": 2, "none": 9}
+
+    def rows(n_rows, shift, filled):
+        def cell(name, no):
+            return generator.randrange(shift, spreads[name] + shift * (name == "far")) if no < filled[name] else None
+
+        return [{name: cell(name, no) for name in spreads} for no in range(n_rows)]
+
+    types = dict.fromkeys(spreads, "double")
+    baseline = frame(spark, types, rows(1500, 0, dict(zip(spreads, [1500, 1500, 300, 300, 300, 0], strict=True))))
+    current = frame(spark, types, [*rows(12, 1, dict.fromkeys(spreads, 11)), {"far": math.inf}, {"far": -5, "two": 0}])
+    day = date(2025, 3, 1)
+    counts = count_values(current, as_numbers(spreads)).withColumn("windows", F.array(F.lit(day)))
+    found = Baseline(baseline, list(spreads)).drift_by_window(counts, [day]).drop("window").collect()
+    assert len({row.test_name for row in found}) == 6
+    assert_same_rows(found, drift.drift_by_column(drift.paired_counts(baseline, current, list(spreads))).collect())
+
+
+def test_the_baseline_rows_processed_do_not_grow_with_the_windows(spark, monkeypatch):
+    baseline, totals, n_ranked = Baseline(spark.range(5000).toDF("v"), ["v"]), SortedRanges.running_totals, []
+
+    def counted(*arguments, **options):
+        ranked = totals(*arguments, **options)
+        n_ranked[-1] += ranked.count()
+        return ranked
+
+    monkeypatch.setattr(SortedRanges, "running_totals", counted)
+    for n_windows in (28, 365):
+        n_ranked.append(0)
+        days = [date(2025, 1, 1) + timedelta(days=no) for no in range(n_windows)]
+        counts = spark.range(n_windows).selectExpr(
+            "'v' AS column_name", "double(id) AS value", "1L AS n", "array(DATE'2025-01-01' + int(id)) AS windows"
+        )
+        assert baseline.drift_by_window(counts, days).count() == n_windows
+    assert n_ranked == [5000 + 2 * 28, 5000 + 2 * 365]

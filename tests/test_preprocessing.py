@@ -73,7 +73,7 @@ def test_long_one_hot_takes_any_number_of_values_and_the_wide_form_as_many_as_al
     ids = spark.range(1200)
     indicators = features.one_hot_long(ids, "id", {"id": "is"})
     assert indicators.count() == 1200 * 1199
-    assert sorted(row[:2] for row in indicators.filter("is_set").collect()) == [(no, f"is_{no}") for no in range(1, 1200)]
+    assert sorted(indicators.filter("is_set").collect()) == [(no, f"is_{no}", True) for no in range(1, 1200)]
     assert features.one_hot(ids.limit(3), {"id": "is"}, max_values=3).columns == ["is_1", "is_2"]
     with pytest.raises(ValueError, match="more than 1000"):
         features.one_hot(ids, {"id": "is"})

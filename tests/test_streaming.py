@@ -10,15 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
-from tests.rows import BODIES, at, request_fields, write_parquet
+from tests.rows import BODIES, CLEARS, POSTINGS, REQUESTS, at, frame, posting, request, request_fields, write_parquet
 from wagemill.operators import requests
 from wagemill.operators.cache import replay_cache
+from wagemill.plans.deploy import clear_cache
+from wagemill.plans.score import score
 from wagemill.queries import monitoring_sql, preparation_sql, serving_sql
+from wagemill.sources import files
+from wagemill.sources.daily import BatchJournal
 from wagemill.sources.logs import read_log
 from wagemill.sources.tables import ParquetTable, read_table, table_path
 from wagemill.streaming.monitoring import DriftStream, QualityStream
 from wagemill.streaming.postings import CleanPostingsStream
-from wagemill.streaming.requests import CacheTrafficStream
+from wagemill.streaming.requests import CachedRequestStream, CacheTrafficStream
 from wagemill.streaming.serving import ServingStream
 
 
@@ -96,7 +100,7 @@ def test_serving(spark, odd_dir, small_model, workspace, tmp_path):
     estimates = dict(scored.select("request_id", "predicted_salary").collect())
     reasons = rejected.select("request_id", "status").collect()
     assert_same_rows(
-        job.responses().collect(),
+        job.responses().filter("processing_time_ms > 0").drop("processing_time_ms").collect(),
         [
             (row.request_id, "ok", row.from_cache, row.answered_at, estimates[row.request_id], small_model.version)
             for row in answers
@@ -123,3 +127,100 @@ def test_entries_outlive_midnight_and_a_new_model_but_yield_to_a_late_request(sp
     assert deliver(2, -10, "v2") == ({1: (True, "v2"), 2: (False, "v2")}, [2])
     assert deliver(3, 20, "v3") == ({1: (True, "v2"), 2: (False, "v2"), 3: (True, "v2")}, [2])
     assert deliver(4, -55, "v4") == ({1: (False, "v4"), 2: (True, "v4"), 3: (True, "v4"), 4: (False, "v4")}, [1, 4])
+
+
+def test_both_watchers_agree_with_a_log_that_was_scored_served_and_revised(
+    spark, odd_dir, small_model, workspace, tmp_path
+):
+    def serve(request_id, seconds):
+        row = {"request_id": request_id, "request_ts": at(seconds), "body": json.dumps(request_fields())}
+        write_parquet(tmp_path / "in" / f"{request_id}.parquet", BODIES, [row])
+        ServingStream(spark, workspace, small_model).catch_up(str(tmp_path / "in"))
+
+    quality = QualityStream(spark, str(tmp_path / "quality"))
+    drift = DriftStream(spark, str(tmp_path / "drift"), read_table(spark, odd_dir, "train_matrix"))
+    score(frame(spark, REQUESTS, [request(no, years_experience=no) for no in range(9)]), small_model, workspace)
+    # The second request comes late, and turns the only entry after midnight into a hit.
+    for request_id, seconds in ((1, 7300), (2, 7100)):
+        serve(request_id, seconds)
+        quality.catch_up(workspace.drift_log)
+        drift.catch_up(workspace.drift_log)
+
+    log, tables = read_log(spark, workspace.drift_log).toArrow(), connect(odd_dir)
+    tables.execute("DROP VIEW prediction_log").register("prediction_log", log)
+    assert log.num_rows == 10
+    assert_matches_sql(quality.daily_quality(), tables, monitoring_sql.DAILY_QUALITY)
+    assert_matches_sql(drift.window_drift(), tables, monitoring_sql.WINDOW_DRIFT)
+
+
+def test_clears_that_arrive_after_all_requests_revise_their_answers(spark, odd_dir, tmp_path):
+    def new_job():
+        return CachedRequestStream(spark, str(tmp_path / "job"), ParquetTable(str(tmp_path / "clears")))
+
+    clears, asked = pq.read_table(table_path(odd_dir, "cache_clears")), table_path(odd_dir, "score_requests")
+    (tmp_path / "clears").mkdir()
+    pq.write_table(clears.slice(clears.num_rows - 1), tmp_path / "clears" / "early.parquet")
+    before = new_job().catch_up(asked).answers().filter("from_cache").count()
+    pq.write_table(clears, tmp_path / "clears" / "late.parquet")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        crash_after_writing(new_job()).catch_up(asked)
+    job = new_job().catch_up(asked)
+    assert job.answers().filter("from_cache").count() < before
+    answers = job.answers().select("request_id", "from_cache", "source_request_id", "answered_at")
+    assert_matches_sql(answers, connect(odd_dir), serving_sql.CACHE_ANSWERS)
+    assert_matches_sql(job.clear_effects(), connect(odd_dir), serving_sql.CLEAR_EFFECTS)
+
+
+def test_a_clear_recorded_late_turns_a_served_hit_into_a_logged_miss(spark, small_model, workspace, tmp_path):
+    def served():
+        job = ServingStream(spark, workspace, small_model, workspace.cache_clears).catch_up(str(tmp_path / "in"))
+        responses = sorted(job.responses().collect())
+        assert len({row.predicted_salary_usd for row in responses}) == 1
+        return [row.answered_at for row in responses], read_log(spark, workspace.drift_log).count()
+
+    rows = [{"request_id": no, "request_ts": at(600 * no), "body": json.dumps(request_fields())} for no in range(3)]
+    write_parquet(tmp_path / "in" / "bodies.parquet", BODIES, rows)
+    assert clear_cache(spark, workspace, at(-1)).entries_cleared == 0
+    assert served() == ([at(0)] * 3, 1)
+    assert [clear_cache(spark, workspace, at(600)).entries_cleared for _ in range(2)] == [1, 0]
+    assert served() == ([at(0), at(600), at(600)], 2)
+
+
+def test_a_late_request_reads_its_own_day_and_later_ones_only_while_misses_shift(spark, tmp_path, monkeypatch):
+    def deliver(rows):
+        asked.extend(rows)
+        days_read.clear()
+        write_parquet(tmp_path / "in" / f"{len(asked)}.parquet", REQUESTS, rows)
+        job = CachedRequestStream(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "in"))
+        return job, len(days_read)
+
+    def noting_days(journal, days=None):
+        days_read.update(journal.days() if days is None else days)
+        return read(journal, days)
+
+    asked, days_read, read, day = [], set(), BatchJournal.read, 86_400
+    monkeypatch.setattr(BatchJournal, "read", noting_days)
+    daily = [request(no, no * day - 36_000, industry="Rare") for no in range(40)]
+    # Every second one of these misses, so one more before them turns each answer round, for four days.
+    deliver(daily + [request(100 + no, no * 2400) for no in range(4 * 36)])
+    assert deliver([request(1000, 20 * day - 36_060, industry="Rare")])[1] == 1
+    job, n_days = deliver([request(1001, -2400)])
+    assert 4 < n_days < 12
+    keyed = frame(spark, REQUESTS, asked).withColumn("cache_key", requests.cache_key())
+    assert_same_rows(job.answers().collect(), replay_cache(keyed).collect())
+
+
+def test_a_late_posting_reads_one_bucket_per_run_of_an_index_that_survives_a_crash(spark, tmp_path, monkeypatch):
+    job = CleanPostingsStream(spark, str(tmp_path / "job"), rows_per_bucket=8)
+    for batch_no in range(6):
+        batch = frame(spark, POSTINGS, [posting(20 * batch_no + no) for no in range(20)])
+        if batch_no == 4:
+            with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+                patched.setattr(files, "write_json", lambda *_: 1 / 0)
+                job.merge_batch(batch, batch_no)
+        job.merge_batch(batch, batch_no)
+    late = frame(spark, POSTINGS, [posting(-1, job_id="J33")])
+    found = job.index.near(late, 6)
+    assert len(found.inputFiles()) == 2 and found.count() < 24
+    job.merge_batch(late.unionByName(frame(spark, POSTINGS, [posting(500, job_id="J90")])), 6)
+    assert sorted(row.row_no for row in job.postings().collect()) == [-1, *range(33), *range(34, 120)]

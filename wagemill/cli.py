@@ -16,13 +16,16 @@ from wagemill.ml.tuning import Search
 from wagemill.operators import dashboard
 from wagemill.operators.monitoring import WINDOW_DAYS
 from wagemill.operators.validation import POSTING_SUITE, Suite
-from wagemill.plans import ingest, monitor, preprocess, reports, score, train
+from wagemill.plans import deploy, ingest, monitor, preprocess, reports, score, train
 from wagemill.plans.csv_to_model import csv_to_model
+from wagemill.plans.model_choice import choose_model
 from wagemill.plans.workspace import Workspace
-from wagemill.session import build_session
+from wagemill.schema import CLEAR_TYPES, ddl
+from wagemill.session import build_session, small_frame
 from wagemill.sources.deliveries import read_csv, read_delivery_lines
-from wagemill.sources.files import as_records
-from wagemill.sources.logs import read_log
+from wagemill.sources.drift_log import DriftLog
+from wagemill.sources.files import as_records, exists, read_json
+from wagemill.sources.logs import read_log, stored_log_status
 from wagemill.sources.tables import JdbcTable, ParquetTable
 from wagemill.streaming.job import StreamJob
 from wagemill.streaming.monitoring import DriftStream, QualityStream
@@ -60,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
     """Validate delivered CSV files, and replace the stored postings with those that pass."""
-    lines = read_delivery_lines(spark, args.deliveries)
+    lines = read_delivery_lines(spark, args.deliveries, args.multiline)
     totals = ingest.ingest_totals(ingest.ingest(lines, workspace, _suite(args)))
     if not totals["files_loaded"]:
         raise JobFailed(f"none of the {totals['files_delivered']} files passed; see the ingest report")
@@ -85,7 +88,7 @@ def _train(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcom
 
 def _csv_to_model(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
     """Ingest, preprocess, train and check readiness in one run."""
-    lines = read_delivery_lines(spark, args.deliveries)
+    lines = read_delivery_lines(spark, args.deliveries, args.multiline)
     outcome = csv_to_model(lines, workspace, args.build_id, _suite(args), *_effort(args)).first()
     if not outcome.ready:
         raise JobFailed("no file passed; see the ingest report")
@@ -94,16 +97,40 @@ def _csv_to_model(spark: SparkSession, workspace: Workspace, args: Namespace) ->
 
 def _score(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
     """Answer a table of typed requests with the best recorded model."""
-    requests, model = ParquetTable(args.input).read(spark), score.load_serving_model(spark, workspace)
-    responses = score.score(requests, model, workspace)
+    requests, model = ParquetTable(args.input).read(spark), choose_model(spark, workspace).model
+    if args.cached:
+        responses = score.serve(requests, _clears(spark, workspace, args).read(spark), model, workspace, args.batch_id)
+    else:
+        responses = score.score(requests, model, workspace, args.batch_id)
     if args.audit:
         score.audit_predictions(requests, model, workspace)
     return {"model_version": model.version, "requests": dict(responses.groupBy("status").count().collect())}
 
 
+def _deploy(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
+    """Try out the best model that still loads on a table of requests, with its cache and drift log."""
+    if not deploy.deploy(ParquetTable(args.input).read(spark), workspace).first().healthy:
+        raise JobFailed(f"the deployment is not healthy; see {workspace.report('deployment')}")
+    return read_json(spark, workspace.report("deployment"))
+
+
+def _clear_cache(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
+    """Empty the cache that requests are served from, and tell how many entries that removes."""
+    return asdict(deploy.clear_cache(spark, workspace, args.at))
+
+
+def _log_status(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
+    """Tell whether the drift log exists, and its records, columns and newest time."""
+    path = args.log or workspace.drift_log
+    [status] = as_records(stored_log_status(spark, path))
+    found = status["n_columns"] > 0
+    return {"exists": found, **status, "columns": read_log(spark, path).drop("entry_no").columns if found else []}
+
+
 def _monitor(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
     """Compare the newest predictions with the training data, and raise an alert when needed."""
-    log = read_log(spark, args.log or workspace.drift_log)
+    by_day = DriftLog(spark, args.log or workspace.drift_log)
+    log = by_day.recent(args.days) if by_day.exists() else read_log(spark, by_day.path)
     metrics = monitor.monitor(_baseline(spark, workspace, args), log, workspace, args.days).first()
     if metrics is None:
         raise JobFailed("the log has no usable row, or the baseline is empty")
@@ -136,13 +163,14 @@ def _profile(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outc
 
 def _serve(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
     """Serve a stream of JSON requests from the cache and the best recorded model."""
-    model = score.load_serving_model(spark, workspace)
-    return _follow(ServingStream(spark, workspace, model, args.clears), args)
+    model = choose_model(spark, workspace).model
+    return _follow(ServingStream(spark, workspace, model, _clears(spark, workspace, args)), args)
 
 
 def _watch_traffic(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
     """Count the rejections, cache hits and misses of a stream of typed requests per hour."""
-    return _follow(CacheTrafficStream(spark, workspace.path("streams", "traffic"), args.clears), args)
+    clears = _clears(spark, workspace, args)
+    return _follow(CacheTrafficStream(spark, workspace.path("streams", "traffic"), clears), args)
 
 
 def _watch_postings(spark: SparkSession, workspace: Workspace, args: Namespace) -> Outcome:
@@ -183,7 +211,14 @@ def _suite(args: Namespace) -> Suite:
 
 
 def _effort(args: Namespace) -> tuple[BoostSettings, Search]:
-    return BoostSettings(n_trees=args.trees), Search(n_trials=args.trials, budget_seconds=args.tuning_seconds)
+    baseline = BoostSettings(n_trees=args.trees, n_partitions=args.fit_partitions)
+    return baseline, Search(n_trials=args.trials, budget_seconds=args.tuning_seconds)
+
+
+def _clears(spark: SparkSession, workspace: Workspace, args: Namespace) -> ParquetTable:
+    if args.clears is None and not exists(spark, workspace.cache_clears.path):
+        workspace.cache_clears.append(small_frame(spark, [], ddl(CLEAR_TYPES)))
+    return args.clears or workspace.cache_clears
 
 
 def _postings(spark: SparkSession, workspace: Workspace, args: Namespace) -> DataFrame:
@@ -199,33 +234,41 @@ def _baseline(spark: SparkSession, workspace: Workspace, args: Namespace) -> Dat
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "deliveries": {"help": "a CSV file, or a folder of them"},
     "input": {"help": "a Parquet file, or a folder of them"},
+    "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
     "--table": {"help": "a Parquet table or .csv file to read instead of the stored postings"},
     "--max-rows": {"type": int, "default": POSTING_SUITE.max_rows, "help": "most rows in a valid batch"},
     "--trees": {"type": int, "default": BASELINE.n_trees, "help": "trees of the baseline model"},
+    "--fit-partitions": {"type": int, "help": "partitions of a fit; by default they follow from its rows"},
     "--trials": {"type": int, "default": Search.n_trials, "help": "trials if the baseline needs tuning"},
     "--tuning-seconds": {"type": float, "default": Search.budget_seconds, "help": "time budget of tuning"},
     "--build-id": {"help": "the name of this run; give it again to resume at a failed stage"},
+    "--batch-id": {"help": "the name under which the drift log takes these requests once"},
+    "--cached": {"action": "store_true", "help": "answer repeats within an hour from a cache, and log only misses"},
+    "--at": {"type": datetime.fromisoformat, "help": "UTC; by default now"},
     "--audit": {"action": "store_true", "help": "also append every prediction to the audit log"},
     "--log": {"help": "a prediction log to read instead of the workspace's drift log"},
     "--baseline": {"type": ParquetTable, "help": "a matrix to use instead of the workspace's train matrix"},
     "--days": {"type": int, "default": WINDOW_DAYS, "help": "length of the monitored window"},
     "--start": {"type": datetime.fromisoformat, "help": "UTC; by default seven days before the end"},
     "--end": {"type": datetime.fromisoformat, "help": "UTC; by default the time of the newest run"},
-    "--clears": {"type": ParquetTable, "help": "a table whose cleared_at tells when the cache was emptied"},
+    "--clears": {"type": ParquetTable, "help": "a table of clears to use instead of those of clear-cache"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop when caught up"},
     "--files-per-batch": {"type": int, "help": "most new files in one micro-batch"},
 }
 
-_TRAINING = ("--trees", "--trials", "--tuning-seconds")
+_TRAINING = ("--trees", "--fit-partitions", "--trials", "--tuning-seconds")
 _STREAM = ("input", "--every", "--files-per-batch")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "ingest": (_ingest, ["deliveries", "--max-rows"]),
+    "ingest": (_ingest, ["deliveries", "--multiline", "--max-rows"]),
     "reload": (_reload, ["--max-rows"]),
     "profile": (_profile, ["--table"]),
     "preprocess": (_preprocess, ["--table"]),
     "train": (_train, _TRAINING),
-    "csv-to-model": (_csv_to_model, ["deliveries", "--build-id", "--max-rows", *_TRAINING]),
-    "score": (_score, ["input", "--audit"]),
+    "csv-to-model": (_csv_to_model, ["deliveries", "--multiline", "--build-id", "--max-rows", *_TRAINING]),
+    "deploy": (_deploy, ["input"]),
+    "score": (_score, ["input", "--batch-id", "--cached", "--clears", "--audit"]),
+    "clear-cache": (_clear_cache, ["--at"]),
+    "log-status": (_log_status, ["--log"]),
     "monitor": (_monitor, ["--log", "--baseline", "--days"]),
     "backfill": (_backfill, ["--log", "--baseline", "--days"]),
     "dashboard": (_dashboard, ["--start", "--end"]),

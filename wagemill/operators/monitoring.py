@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wagemill.functions.numbers import completeness
 from wagemill.functions.times import parse_log_time, time_literal
 from wagemill.operators.alerts import MEASUREMENTS, with_alerts
-from wagemill.operators.counts import as_numbers, column_counts, count_values
-from wagemill.operators.drift import drift_by_column
+from wagemill.operators.counts import as_numbers, count_values
+from wagemill.operators.window_drift import Baseline
 from wagemill.schema import LOGGED_AT, MONITORED_COLUMNS, PREDICTION, TARGET, require_columns
 from wagemill.session import materialize, small_frame
 
@@ -83,26 +83,6 @@ def monitor_metrics(drift: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def baseline_counts(baseline: DataFrame) -> DataFrame:
-    """The baseline's count table, computed once for any number of windows."""
-    require_columns(baseline, MONITORED_COLUMNS, "the baseline")
-    return materialize(column_counts(baseline, as_numbers(MONITORED_COLUMNS)))
-
-
-def drift_by_window(baseline: DataFrame, current: DataFrame, windows: Sequence[date]) -> DataFrame:
-    """``drift_by_column`` for each of the ``windows``, which are named by a date.
-
-    ``baseline`` is a count table. ``current`` is one too, with an array ``windows`` in which each count
-    lies; other windows than those asked for are left out.
-    """
-    asked_for = F.lit([day.isoformat() for day in windows]).cast("array<date>")
-    n, nothing = F.col("n"), F.lit(0)
-    in_baseline = baseline.withColumns({"window": asked_for, "n_ref": n, "n_cur": nothing})
-    in_current = current.withColumns({"window": F.array_intersect("windows", asked_for), "n_ref": nothing, "n_cur": n})
-    paired = in_baseline.unionByName(in_current.select(*in_baseline.columns)).drop("n")
-    return drift_by_column(paired, within_each="window")
-
-
 def backfill_metrics(baseline: DataFrame, log: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The metrics that the monitor would have recorded at the end of each logged ``run_day``.
 
@@ -117,7 +97,7 @@ def backfill_metrics(baseline: DataFrame, log: DataFrame, days: int = WINDOW_DAY
     # A row lies in the windows of its own day and the days after it. The last of them starts within its day.
     reach = F.when(F.col("logged_ts") >= F.col("window_start"), days).otherwise(days - 1)
     reaching = timed.join(F.broadcast(window_starts), "day", "left").withColumn("reach", reach)
-    counts = count_values(reaching, as_numbers(MONITORED_COLUMNS), by=["day", "reach"])
+    counts = materialize(count_values(reaching, as_numbers(MONITORED_COLUMNS), by=["day", "reach"]))
     current = counts.withColumn("windows", F.sequence("day", F.date_add("day", "reach")))
-    drift = drift_by_window(baseline_counts(baseline), current, [row.day for row in newest])
+    drift = Baseline(baseline).drift_by_window(current, [row.day for row in newest])
     return monitor_metrics(drift.withColumnRenamed("window", "run_day"), by=["run_day"])

@@ -1,4 +1,4 @@
-"""Bringing a replayed cache up to date when more requests arrive, however late they are.
+"""Bringing a replayed cache up to date when more requests or clears arrive, however late they are.
 
 Results are kept as signed rows: a row with the ``sign`` 1 states something, and the same row with -1 takes it
 back. Such a table is only ever appended to, and a count over it is a sum of signs.
@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.operators.cache import CACHE_LIFETIME, replay_cache
+from wagemill.operators.cache import CACHE_LIFETIME, hits_across_clears, replay_cache
 from wagemill.operators.joins import lookup_join
 from wagemill.session import materialize
 
@@ -58,3 +58,12 @@ def revise_cache(
         reopened = materialize(reopened.unionByName(later_hits))
         answers = replayed_with(reopened)
     return net(stated(answers).unionByName(taken_back(reopened)))
+
+
+def revise_for_clears(
+    history: DataFrame, requests: DataFrame, clears: DataFrame, lifetime: timedelta = CACHE_LIFETIME
+) -> DataFrame:
+    """:func:`revise_cache` where some of the ``clears`` are new. The hits that they overturn are asked again."""
+    overturned = materialize(net(hits_across_clears(history, clears)))
+    withdrawn, asked = taken_back(overturned), requests.unionByName(overturned, allowMissingColumns=True)
+    return net(revise_cache(history.unionByName(withdrawn), asked, clears, lifetime).unionByName(withdrawn))

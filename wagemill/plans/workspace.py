@@ -11,6 +11,7 @@ from wagemill.sources.tables import ParquetTable, PublishedTable, StoredTable
 
 # The artifacts of a run that can be loaded for serving, and the run id under which hand-placed ones lie.
 MODEL = "model"
+MODEL_FILE = "model_file"
 PREPROCESSOR = "preprocessor"
 LOCAL_RUN = "local"
 
@@ -72,6 +73,14 @@ class Workspace:
     def runs(self) -> ParquetTable:
         return self.table("runs")
 
+    @property
+    def serving(self) -> str:
+        return self.path("serving")
+
+    @property
+    def cache_clears(self) -> ParquetTable:
+        return self.table("cache_clears")
+
     @property
     def drift_log(self) -> str:
         return self.path("drift_log")

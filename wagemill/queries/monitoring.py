@@ -84,6 +84,12 @@ def drift_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_by_column(counts).drop("ref_rows", "cur_rows", "cur_missing")
 
 
+def drift_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each column has moved: the training data and the log's last seven days, on shared bins."""
+    counts = drift.paired_counts(_baseline(spark, data_dir), current_window(_log(spark, data_dir)).rows)
+    return drift.shared_bins(counts)
+
+
 def approx_drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's Wasserstein score, estimated without sorting its values."""
     return drift.approx_wasserstein(_baseline(spark, data_dir), as_monitored(_log(spark, data_dir)))

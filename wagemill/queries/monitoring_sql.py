@@ -222,3 +222,31 @@ SELECT column_name, sum(r)::BIGINT AS n_ref, sum(c)::BIGINT AS n_cur, sum(if(r =
     score >= 0.1 AS drifted
 FROM shares WHERE p + q IS NOT NULL GROUP BY column_name
 """
+
+SHARED_BINS = f"""
+WITH cells AS (
+    SELECT column_name, v, true AS in_ref FROM ({stacked("train_matrix", MONITORED_COLUMNS, "{}::DOUBLE")})
+    UNION ALL SELECT column_name, v, false FROM ({stacked(f"({LAST_SEVEN_DAYS})", MONITORED_COLUMNS, "{}::DOUBLE")})
+), usable AS (
+    SELECT * FROM cells WHERE isfinite(v)
+), spans AS (
+    SELECT column_name, count(DISTINCT v) <= 5 AS few, min(v) AS low, max(v) AS high, (max(v) - min(v)) / 10 AS width,
+        count(*) FILTER (in_ref) AS all_ref, count(*) FILTER (NOT in_ref) AS all_cur
+    FROM usable GROUP BY ALL
+), bins AS (
+    SELECT DISTINCT column_name, dense_rank() OVER (PARTITION BY column_name ORDER BY v) - 1 AS bin_no,
+        v AS bin_start, v AS bin_end, v AS reach
+    FROM usable JOIN spans USING (column_name) WHERE few
+    UNION ALL
+    SELECT column_name, i, low + i * width, if(i = 9, high, low + (i + 1) * width), low + (i - 1e-9) * width
+    FROM spans, range(10) AS numbers(i) WHERE NOT few
+), placed AS (
+    SELECT usable.column_name, bin_no, in_ref
+    FROM usable ASOF JOIN bins ON usable.column_name = bins.column_name AND v >= reach
+)
+SELECT column_name, bin_no::INTEGER AS bin_no, bin_start, bin_end,
+    count(*) FILTER (in_ref) AS n_ref, count(*) FILTER (NOT in_ref) AS n_cur,
+    n_ref / nullif(all_ref, 0) AS share_ref, n_cur / nullif(all_cur, 0) AS share_cur
+FROM bins JOIN spans USING (column_name) LEFT JOIN placed USING (column_name, bin_no)
+GROUP BY column_name, bin_no, bin_start, bin_end, all_ref, all_cur
+"""

@@ -36,3 +36,22 @@ SELECT date_trunc('hour', request_ts) AS hour_start, count(*) AS n_requests,
     count(*) FILTER (from_cache) AS n_hits, count(*) FILTER (NOT from_cache) AS n_misses
 FROM ({JUDGED_REQUESTS}) LEFT JOIN ({CACHE_ANSWERS}) USING (request_id) GROUP BY hour_start
 """
+
+CLEAR_EFFECTS = f"""
+WITH asked AS MATERIALIZED (
+    SELECT request_ts, from_cache, dense_rank() OVER (ORDER BY {", ".join(REQUEST_TYPES)}) AS entry
+    FROM ({JUDGED_REQUESTS}) JOIN ({CACHE_ANSWERS}) USING (request_id)
+), removed AS (
+    SELECT clear.clear_id, EXISTS (
+        FROM asked AS later
+        WHERE later.entry = miss.entry AND later.request_ts >= clear.cleared_at
+            AND later.request_ts < miss.request_ts + INTERVAL 1 HOUR
+    ) AS asked_again
+    FROM asked AS miss JOIN cache_clears AS clear
+        ON miss.request_ts < clear.cleared_at AND clear.cleared_at < miss.request_ts + INTERVAL 1 HOUR
+    WHERE NOT miss.from_cache
+    QUALIFY row_number() OVER (PARTITION BY miss.entry, miss.request_ts ORDER BY clear.cleared_at, clear.clear_id) = 1
+)
+SELECT clear_id, cleared_at, count(asked_again) AS entries_cleared, count(*) FILTER (asked_again) AS forced_misses
+FROM cache_clears LEFT JOIN removed USING (clear_id) GROUP BY ALL
+"""

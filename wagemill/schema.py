@@ -61,6 +61,7 @@ REQUEST_TYPES = {
     "application_deadline": "string",
 }
 REQUEST_ID_TYPES = {"request_id": "bigint", "request_ts": "timestamp_ntz"}
+CLEAR_TYPES = {"clear_id": "bigint", "cleared_at": "timestamp_ntz"}
 
 
 def encoded_name(column: str) -> str:

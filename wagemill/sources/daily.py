@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.schema import ddl
-from wagemill.session import materialize, small_frame
+from wagemill.session import small_frame
 from wagemill.sources import files
 
 DAY = "day"
@@ -51,11 +51,8 @@ class _PartitionedByDay:
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         # Rebalancing gives each day files of a good size, and splits a heavy day over many tasks.
         balanced = rows.select(*self.types, *self.partition_types).hint("rebalance", *self.partition_types)
-        writer = self._writer(balanced).partitionBy(*self.partition_types)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**JSON_OPTIONS).mode("overwrite")
+        writer = balanced.write.format(self.file_format).options(**JSON_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.mode("overwrite").partitionBy(*self.partition_types).save(self.path)
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{DAY}={day.isoformat()}"
@@ -79,11 +76,3 @@ class BatchJournal(_PartitionedByDay):
     def put_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch's rows. A repeated batch replaces its own earlier ones."""
         self._overwrite_partitions(rows.withColumn(BATCH_NO, F.lit(batch_no)))
-
-    def replace_parts(self, rows: DataFrame, parts: Collection[tuple[date, int]]) -> None:
-        """Make ``rows`` the whole content of the given parts, also of those for which there are none."""
-        rows = materialize(rows)
-        filled = {tuple(part) for part in rows.select(DAY, BATCH_NO).distinct().collect()}
-        for day, batch_no in set(parts) - filled:
-            self._writer(rows.select(*self.types).limit(0)).save(f"{self._folder(day)}/{BATCH_NO}={batch_no}")
-        self._overwrite_partitions(rows)

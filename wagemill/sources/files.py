@@ -36,6 +36,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    file_system, location = locate(spark, target)
+    if not (file_system.mkdirs(location.getParent()) and file_system.rename(locate(spark, source)[1], location)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a document as a file of one line. Dates and times become text."""
     file_system, location = locate(spark, path)

@@ -1,7 +1,8 @@
 """Prediction logs: Parquet files whose layout changes as the model's features do."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +13,69 @@ from wagemill.operators.monitoring import log_status
 from wagemill.schema import LOGGED_AT, MATRIX_KEY, PREDICTION, TARGET, ddl
 from wagemill.session import small_frame
 from wagemill.sources import files
+from wagemill.sources.drift_log import DriftLog
 
 _LAYOUT_FILE = "_layout.json"
 _PARQUET_AT_ANY_DEPTH = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """A log's current columns, each with the generation ``since`` which it has belonged to the log without a break.
+
+    Every change of layout begins a generation, whose files have a folder of their own. ``types`` also remembers
+    the columns that only old files hold.
+    """
+
+    generation: int
+    since: dict[str, int]
+    types: dict[str, str]
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file, or all ``*.parquet`` at any depth in a folder. Finding none is an error.
 
-    A log that :func:`append_to_log` keeps is read in its current layout. Any other has every column that
-    one of its files has. Columns are matched by name, and are null in the files that lack them.
+    A log that :func:`append_to_log` keeps is read in its current layout, and a workspace's drift log without the
+    entries taken back. Any other has every column that one of its files has. Columns are matched by name, and are
+    null in the files that lack them.
     """
-    layout_file = f"{path}/{_LAYOUT_FILE}"
-    if files.is_folder(spark, path) and files.exists(spark, layout_file):
-        layout = ddl(files.read_json(spark, layout_file))
-        return spark.read.options(**_PARQUET_AT_ANY_DEPTH).schema(layout).parquet(path)
-    return _merge_layouts(spark, [path] if files.exists(spark, path) else [], path)
+    kept = _read_kept_log(spark, path)
+    return _merge_layouts(spark, [path] if files.exists(spark, path) else [], path) if kept is None else kept
 
 
 def read_named_logs(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The logs ``<name>.parquet`` of a folder as one table with all their columns, and each row's ``log_name``."""
     entries = files.matching_names(spark, f"{folder}/{name_pattern}.parquet")
-    rows = _merge_layouts(spark, [f"{folder}/{entry}" for entry in entries], folder)
-    entry = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(files.depth(spark, folder) + 1))
-    return rows.select(F.regexp_replace(decode_path(entry), r"\.parquet\z", "").alias("log_name"), *rows.columns)
+    kept = {entry: log for entry in entries if (log := _read_kept_log(spark, f"{folder}/{entry}")) is not None}
+    logs = [(F.lit(entry), log) for entry, log in kept.items()]
+    if len(kept) < len(entries) or not entries:
+        entry = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(files.depth(spark, folder) + 1))
+        plain = _merge_layouts(spark, [f"{folder}/{name}" for name in entries if name not in kept], folder)
+        logs.append((decode_path(entry), plain))
+    named = [
+        log.select(F.regexp_replace(name, r"\.parquet\z", "").alias("log_name"), *log.drop("log_name").columns)
+        for name, log in logs
+    ]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+
+
+def _stored_layout(spark: SparkSession, path: str) -> _Layout | None:
+    noted = files.is_folder(spark, path) and files.exists(spark, f"{path}/{_LAYOUT_FILE}")
+    return _Layout(**files.read_json(spark, f"{path}/{_LAYOUT_FILE}")) if noted else None
+
+
+def _read_kept_log(spark: SparkSession, path: str) -> DataFrame | None:
+    if DriftLog(spark, path).exists():
+        return DriftLog(spark, path).read()
+    layout = _stored_layout(spark, path)
+    if layout is None:
+        return None
+    schema = ddl({name: layout.types[name] for name in layout.since})
+    folder_no = F.regexp_extract(F.col("_metadata.file_path"), r"/generation-([0-9]+)/[^/]+\z", 1).try_cast("int")
+    columns = [
+        F.when(folder_no >= since, F.col(name)).alias(name) if since else name for name, since in layout.since.items()
+    ]
+    return spark.read.options(**_PARQUET_AT_ANY_DEPTH).schema(schema).parquet(path).select(*columns)
 
 
 def _merge_layouts(spark: SparkSession, paths: list[str], searched: str) -> DataFrame:
@@ -72,24 +112,35 @@ class LayoutChange:
 def append_to_log(rows: DataFrame, path: str, layout: Mapping[str, str]) -> LayoutChange:
     """Append to the log folder, creating it if absent, and bring the whole log to ``layout`` (names and types).
 
-    Old files are never rewritten. The layout is noted beside them and :func:`read_log` applies it, so an
-    append costs only its own rows and an interrupted one cannot harm the rows already there.
+    Old files are never rewritten, so an append costs only its own rows and an interrupted one cannot harm the
+    rows already there. Every reader in this module leaves out a column that was dropped; if a later layout has it
+    again, it is null in all rows from before that.
     """
     spark = rows.sparkSession
-    try:
-        stored = dict(read_log(spark, path).dtypes)
-    except FileNotFoundError:
-        stored = dict(layout)
-    retyped = [name for name, data_type in layout.items() if stored.get(name, data_type) != data_type]
+    if DriftLog(spark, path).exists():
+        raise ValueError(f"the drift log at {path} has a fixed layout, and takes rows through DriftLog.append")
+    old = _stored_layout(spark, path) or _first_layout(spark, path, layout)
+    retyped = [name for name, data_type in layout.items() if old.types.get(name, data_type) != data_type]
     if retyped:
         raise ValueError(f"the log at {path} holds {retyped} with other types")
+    generation = old.generation + (old.since.keys() != layout.keys())
+    new = _Layout(generation, {name: old.since.get(name, generation) for name in layout}, old.types | dict(layout))
+    if list(new.since) != list(old.since) or not _stored_layout(spark, path):
+        files.write_json(spark, f"{path}/{_LAYOUT_FILE}", asdict(new))
     aligned = [
         (F.col(name) if name in rows.columns else F.lit(None)).cast(data_type).alias(name)
         for name, data_type in layout.items()
     ]
-    rows.select(*aligned).write.mode("append").parquet(path)
-    files.write_json(spark, f"{path}/{_LAYOUT_FILE}", dict(layout))
+    rows.select(*aligned).write.mode("append").parquet(f"{path}/generation-{generation}")
     return LayoutChange(
-        dropped=[name for name in stored if name not in layout],
-        added=[name for name in layout if name not in stored],
+        dropped=[name for name in old.since if name not in layout],
+        added=[name for name in layout if name not in old.since],
     )
+
+
+def _first_layout(spark: SparkSession, path: str, layout: Mapping[str, str]) -> _Layout:
+    try:
+        types = dict(read_log(spark, path).dtypes)
+    except FileNotFoundError:
+        types = dict(layout)
+    return _Layout(0, dict.fromkeys(types, 0), types)

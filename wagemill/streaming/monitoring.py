@@ -1,4 +1,7 @@
-"""The prediction log watched as a stream: its completeness by day, and its drift over sliding windows."""
+"""The prediction log watched as a stream: its completeness by day, and its drift over sliding windows.
+
+A row with the ``sign`` -1 takes back an earlier one. A log without that column only ever adds rows.
+"""
 
 import logging
 from datetime import date
@@ -6,18 +9,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagemill.functions.numbers import is_missing
-from wagemill.operators.counts import as_numbers, count_values
-from wagemill.operators.monitoring import WINDOW_DAYS, as_monitored, baseline_counts, drift_by_window
+from wagemill.functions.numbers import is_missing, total
+from wagemill.operators.counts import aggregate_cells, as_numbers
+from wagemill.operators.monitoring import WINDOW_DAYS, as_monitored
 from wagemill.operators.quality import gap_metrics
+from wagemill.operators.revisions import SIGN
+from wagemill.operators.window_drift import Baseline
 from wagemill.schema import LOG_TYPES, MONITORED_COLUMNS
-from wagemill.session import materialize
+from wagemill.session import materialize, small_frame
 from wagemill.sources import files
 from wagemill.sources.daily import DAY, BatchJournal, DailyTable, days_in
 from wagemill.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
+_SIGNED_LOG_TYPES = {**LOG_TYPES, SIGN: "int"}
 _QUALITY_TYPES = {
     "n_rows": "bigint",
     "missing_values_count": "bigint",
@@ -35,13 +41,13 @@ _DRIFT_TYPES = {
 
 
 def _with_day(log: DataFrame) -> DataFrame:
-    return as_monitored(log).withColumn(DAY, F.col("logged_ts").cast("date"))
+    return as_monitored(log).withColumn(DAY, F.col("logged_ts").cast("date")).fillna({SIGN: 1})
 
 
 class QualityStream(StreamJob):
     """Scores each day's completeness. Spark's state holds one row of counters per day."""
 
-    input_types = LOG_TYPES
+    input_types = _SIGNED_LOG_TYPES
     output_mode = "update"
     state_partitions = 4
 
@@ -51,8 +57,8 @@ class QualityStream(StreamJob):
         self._dropped_report = f"{self.folder}/dropped.json"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        gaps = F.array(*[F.count_if(is_missing(F.col(name))) for name in MONITORED_COLUMNS])
-        return _with_day(stream).groupBy(DAY).agg(F.count("*").alias("n_rows"), gaps.alias("gaps"))
+        gaps = F.array(*[total(F.col(SIGN), is_missing(F.col(name))) for name in MONITORED_COLUMNS])
+        return _with_day(stream).groupBy(DAY).agg(F.sum(SIGN).alias("n_rows"), gaps.alias("gaps"))
 
     def merge_batch(self, batch: DataFrame, batch_no: int) -> None:
         changed = materialize(batch)
@@ -66,13 +72,13 @@ class QualityStream(StreamJob):
             )
         )
         undated = changed.agg(F.max(F.when(F.isnull(DAY), F.col("n_rows")))).first()[0]
-        if undated:
+        if undated is not None:
             logger.warning("So far, %d log rows were dropped for unreadable times", undated)
             files.write_json(self.spark, self._dropped_report, {"unreadable_times": undated})
 
     def daily_quality(self) -> DataFrame:
-        """One row per ``log_day`` seen so far."""
-        return self._scores.read().select(F.col(DAY).alias("log_day"), *_QUALITY_TYPES)
+        """One row per ``log_day`` that has a row so far."""
+        return self._scores.read().filter("n_rows > 0").select(F.col(DAY).alias("log_day"), *_QUALITY_TYPES)
 
     def n_dropped(self) -> int:
         """How many rows so far had an unreadable time."""
@@ -87,11 +93,11 @@ class DriftStream(StreamJob):
     its value counts by day, and only the windows that hold one of its days are scored again.
     """
 
-    input_types = LOG_TYPES
+    input_types = _SIGNED_LOG_TYPES
 
     def __init__(self, spark: SparkSession, folder: str, baseline: DataFrame, days: int = WINDOW_DAYS):
         super().__init__(spark, folder)
-        self._baseline = baseline_counts(baseline)
+        self._baseline = Baseline(baseline)
         self._days = days
         self._counts = BatchJournal(spark, f"{self.folder}/counts", _COUNT_TYPES)
         self._scores = DailyTable(spark, f"{self.folder}/scores", _DRIFT_TYPES)
@@ -100,18 +106,24 @@ class DriftStream(StreamJob):
         return _with_day(stream).dropna(subset=[DAY])
 
     def merge_batch(self, batch: DataFrame, batch_no: int) -> None:
-        new_counts = materialize(count_values(batch, as_numbers(MONITORED_COLUMNS), by=[DAY]))
+        cells = as_numbers(MONITORED_COLUMNS)
+        new_counts = materialize(aggregate_cells(batch, cells, [DAY, "value"], {"n": F.sum(SIGN)}))
         starts = self._spread(days_in(new_counts), step=-1)
         if not starts:
             return
         self._counts.put_batch(new_counts, batch_no)
-        counts = self._counts.read(self._spread(starts, step=1))
+        by_value = self._counts.read(self._spread(starts, step=1)).groupBy(DAY, "column_name", "value")
+        counts = materialize(by_value.agg(F.sum("n").alias("n")).filter("n > 0"))
         current = counts.withColumn("windows", F.sequence(F.date_sub(DAY, self._days - 1), DAY))
-        self._scores.put_days(drift_by_window(self._baseline, current, starts).withColumnRenamed("window", DAY))
+        # A blank row replaces the scores of a window even if all its rows have been taken back.
+        blanks = small_frame(self.spark, [(start,) for start in starts], "window date")
+        scores = self._baseline.drift_by_window(current, starts).unionByName(blanks, allowMissingColumns=True)
+        self._scores.put_days(scores.withColumnRenamed("window", DAY))
 
     def window_drift(self) -> DataFrame:
         """One row per column for each window that holds a row so far."""
-        return self._scores.read().select(F.col(DAY).cast("timestamp_ntz").alias("window_start"), *_DRIFT_TYPES)
+        scores = self._scores.read().dropna(subset=["column_name"])
+        return scores.select(F.col(DAY).cast("timestamp_ntz").alias("window_start"), *_DRIFT_TYPES)
 
     def _spread(self, days: list[date], step: int) -> list[date]:
         """The days, and those that follow (or precede) one of them within a window's length."""

@@ -1,6 +1,6 @@
 """A table of clean postings, one per job, that stays up to date while postings arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.operators.cleaning import drop_repeats, is_complete, nans_to_nulls
@@ -8,19 +8,31 @@ from wagemill.operators.joins import join_null_safe, lookup_join
 from wagemill.schema import POSTING_TYPES, ddl
 from wagemill.session import materialize, small_frame
 from wagemill.sources import files
+from wagemill.sources.key_index import ROWS_PER_BUCKET, KeyIndex
 from wagemill.streaming.job import StreamJob
 
+_INDEX_TYPES = {"job_id": "string", "row_no": "bigint"}
+
 
 class CleanPostingsStream(StreamJob):
     """Keeps, for each ``job_id``, the posting with the lowest ``row_no``, whenever that one arrives.
 
     A batch is merged without rewriting stored rows. It adds only the postings that win their job, each
     naming the row that it ``replaces``, and :meth:`postings` leaves the replaced rows out. Incomplete winners
-    are stored too, because they shut out their job's other rows.
+    are stored too, because they shut out their job's other rows. The rows to beat are looked up in an index, so a
+    batch reads what its own jobs need, however long the history is.
     """
 
     input_types = {"row_no": "bigint", **POSTING_TYPES}
 
+    def __init__(self, spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+        super().__init__(spark, folder)
+
+        def read_batch(batch_no: int) -> DataFrame:
+            return spark.read.schema(ddl(_INDEX_TYPES)).parquet(f"{self._table}/batch_no={batch_no}")
+
+        self.index = KeyIndex(spark, f"{self.folder}/index", _INDEX_TYPES, "job_id", read_batch, rows_per_bucket)
+
     def merge_batch(self, batch: DataFrame, batch_no: int) -> None:
         contenders = drop_repeats(nans_to_nulls(batch))
         if batch_no == 0:
@@ -36,8 +48,8 @@ class CleanPostingsStream(StreamJob):
         return stored.filter(is_complete()).join(replaced, "row_no", "left_anti").select(*self.input_types)
 
     def _challenge_stored(self, contenders: DataFrame, batch_no: int) -> DataFrame:
-        earlier = self._stored().filter(F.col("batch_no") < batch_no).select("job_id", "row_no")
         contested = contenders.select("job_id")
+        earlier = self.index.near(contested, batch_no)
         rivals = lookup_join(earlier, contested, ["job_id"], ["row_no"], "left_semi", nulls_match=True)
         holders = rivals.groupBy("job_id").agg(F.min("row_no").alias("replaces"))
         wins = F.col("replaces").isNull() | (F.col("row_no") < F.col("replaces"))
