@@ -14,6 +14,7 @@ from wagemill.llm import batches
 from wagemill.llm.cluster import steps, stored, supply_library
 from wagemill.llm.documents import Documents, named
 from wagemill.llm.isolation_forest import IsolationForest
+from wagemill.operators.distributions import Distribution
 from wagemill.operators.joins import lookup_join
 
 STATISTICS = (
@@ -24,19 +25,31 @@ _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = string.ascii_uppercase.encode()
 _SPACES_AND_CONTINUATION_BYTES = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 _SCORE_STEPS = 10_000
+# The forest sees ratios only: being long is unusual, but no fault.
+_RATIOS = {
+    "word_length": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "top_word_share": ("n_top_word", "n_words"),
+}
 
 
 @dataclass(frozen=True)
 class QualitySettings:
     """The forest sees a sample of ``n_trees * rows_per_tree`` documents at most; all else covers every row.
 
-    ``default_threshold`` is the highest anomaly score to keep when the labels do not show both good and bad rows.
+    A ratio's usual range leaves out the ``unusual_share`` of the good documents at either end. When the labels do
+    not show both good and bad rows, there are no ranges and ``default_threshold`` is the highest score to keep.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     n_trees: int = 100
     rows_per_tree: int = 256
+    unusual_share: float = 0.002
     default_threshold: float = 0.65
     seed: int = 42
 
@@ -79,8 +92,9 @@ def judge_quality(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``STATISTICS``, ``base_failed``, ``kept``, ``anomaly_score`` and ``threshold``.
 
-    A text fails the base rules if it is too short or too repetitive; so does a null or empty one. The others are
-    kept up to the anomaly score that misjudges the fewest labelled documents (1 is good, 0 is bad).
+    A text fails the base rules if it is too short or too repetitive; so does a null or empty one. For the others,
+    the forest is given how far each ratio lies outside the range that is usual among documents labelled good (1).
+    They are kept up to the anomaly score that misjudges the fewest documents labelled good or bad (0).
 
     Null labels and labels without a document are ignored, and the worst of several labels counts. Rows with null
     or repeated ids are each judged, on the whole text however long it is. An empty table gives no rows. Other input
@@ -94,21 +108,23 @@ def judge_quality(
     with steps(spark) as keep:
         statistics = F.arrow_udf(_measure, from_arrow_type(_STATISTICS_TYPE))(corpus.text)
         measured = docs.select(corpus.id.alias("doc_id"), F.inline(F.array(statistics)))
-        measured = keep(measured.withColumn("base_failed", too_short | repetitive))
-        forest = _fit_forest(measured.filter(~F.col("base_failed")), settings)
+        marks = {"base_failed": too_short | repetitive, "row_no": F.monotonically_increasing_id()}
+        measured = stored(measured.withColumns(marks))
+        passed = measured.filter(~F.col("base_failed"))
+        verdicts = labels.select(corpus.id.alias("doc_id"), (named(label_column).cast("int") > 0).alias("good"))
+        verdicts = keep(verdicts.dropna().groupBy("doc_id").agg(F.min("good").alias("good")))
+        labelled = keep(lookup_join(passed, verdicts, ["doc_id"], ["row_no"], "inner"))
+        features = _features(labelled, settings.unusual_share)
+        forest = _fit_forest(passed, features, settings)
 
         @F.arrow_udf("double")
-        def score(*features: pa.Array) -> pa.Array:
-            return pa.array(forest.scores(np.column_stack([feature.to_numpy() for feature in features])))
+        def score(*columns: pa.Array) -> pa.Array:
+            return pa.array(forest.scores(np.column_stack([values.to_numpy() for values in columns])))
 
-        row_no = F.monotonically_increasing_id()
-        scored = stored(measured.withColumn("anomaly_score", score(*_features())).withColumn("row_no", row_no))
-        verdicts = labels.select(corpus.id.alias("doc_id"), (named(label_column).cast("int") > 0).alias("good"))
-        verdicts = keep(verdicts.dropna().groupBy("doc_id").agg(F.min("good").alias("good")))
-        labelled = lookup_join(scored.filter(~F.col("base_failed")), verdicts, ["doc_id"], ["row_no"], "inner")
-        threshold = calibrated_threshold(labelled, settings.default_threshold)
+        anomaly = score(*features).alias("anomaly_score")
+        threshold = calibrated_threshold(labelled.select("good", anomaly), settings.default_threshold)
     kept = ~F.col("base_failed") & (F.col("anomaly_score") <= threshold)
-    return scored.select(
+    return measured.select("*", anomaly).select(
         "doc_id", *STATISTICS, "base_failed", kept.alias("kept"), "anomaly_score", F.lit(threshold).alias("threshold")
     )
 
@@ -134,27 +150,23 @@ def _measure(texts: pa.Array) -> pa.Array:
     return pa.array([text_statistics(text) for block in blocks for text in block], _STATISTICS_TYPE)
 
 
-def _features() -> list[Column]:
-    """Ratios only: being long is unusual, but no fault."""
-    ratios = [
-        ("word_chars", "n_words"),
-        ("n_symbols", "n_words"),
-        ("n_symbols", "word_chars"),
-        ("n_dup_lines", "n_lines"),
-        ("n_repeat_words", "n_words"),
-        ("n_capitals", "word_chars"),
-        ("n_top_word", "n_words"),
-    ]
-    return [(F.col(part) / F.greatest(whole, F.lit(1))).alias(f"{part}_by_{whole}") for part, whole in ratios]
+def _features(labelled: DataFrame, unusual_share: float) -> list[Column]:
+    """Random splits isolate whatever is rare, however slight. Harmless differences must therefore be none at all."""
+    ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
+    if labelled.agg(F.min("good") != F.max("good")).first()[0]:
+        ends = {"low": unusual_share, "high": 1 - unusual_share}
+        usual = Distribution.of(labelled.filter("good"), ratios).summary(ends).select("column_name", *ends)
+        for name, low, high in usual.collect():
+            ratios[name] -= F.least(F.greatest(ratios[name], F.lit(low)), F.lit(high))
+    return [ratio.alias(name) for name, ratio in ratios.items()]
 
 
-def _fit_forest(measured: DataFrame, settings: QualitySettings) -> IsolationForest:
+def _fit_forest(measured: DataFrame, features: list[Column], settings: QualitySettings) -> IsolationForest:
     """The sample is of distinct statistics, so that junk does not look ordinary for being copied often."""
     n_wanted = settings.n_trees * settings.rows_per_tree
-    features = measured.select(*_features())
-    draws = features.withColumn("draw", F.xxhash64(F.lit(settings.seed), *features.columns) / 2.0**64 + 0.5)
+    draws = measured.select(*features, (F.xxhash64(F.lit(settings.seed), *STATISTICS) / 2.0**64 + 0.5).alias("draw"))
     n_distinct = draws.agg(F.approx_count_distinct("draw")).first()[0]
     likely = draws.filter(F.col("draw") * n_distinct <= 2 * n_wanted).distinct()
     sample = likely.orderBy("draw").limit(n_wanted).drop("draw").collect()
-    rows = np.array(sample, float).reshape(-1, len(features.columns))
+    rows = np.array(sample, float).reshape(-1, len(features))
     return IsolationForest(rows, settings.n_trees, settings.rows_per_tree, settings.seed)
