@@ -57,9 +57,9 @@ def remove_repeated_passages(
     windows are judged on the input, and compared by a 128-bit digest. Kept words keep the white space that follows
     them. ``period`` changes only the cost: a longer one gives fewer anchors, but shorter and more common ones.
 
-    A null text is empty, and a text shorter than a window stays whole. Rows with equal ids take nothing from each
-    other; a null id comes after all others. An empty table stays empty. Input columns with the names of the
-    results are replaced.
+    A null text is empty, a text shorter than a window stays whole, and a very long one is searched to its end.
+    Rows with equal ids take nothing from each other; a null id comes after all others. An empty table stays empty.
+    Input columns with the names of the results are replaced.
     """
     if not 1 <= period <= window:
         raise ValueError("the period must lie between 1 and the window")
@@ -70,9 +70,10 @@ def remove_repeated_passages(
         schema = "key bigint, version bigint, position int"
         anchors = repeated_keys(texts, ["version"], partial(_anchors, anchoring=anchoring), schema)
         anchors = keep(anchors.groupBy("version").agg(F.collect_set("position").alias("anchors")))
-        anchored = texts.join(anchors, "version").sortWithinPartitions("version")
+        schema = "doc bigint, version bigint, start int, text binary"
+        passages = keep(texts.join(anchors, "version").mapInArrow(partial(_extended, anchoring=anchoring), schema))
         schema = "digest binary, doc bigint, version bigint, starts array<int>"
-        windows = anchored.mapInArrow(partial(_extended, anchoring=anchoring), schema)
+        windows = passages.mapInArrow(partial(_distinct_windows, window=window), schema)
         settled = F.col("digest").isNull()
         same_window = Window.partitionBy("digest", F.when(settled, F.col("version")))
         repeats = windows.withColumn("first_doc", F.min("doc").over(same_window))
@@ -103,12 +104,28 @@ def _anchors(rows: Iterator[pa.RecordBatch], anchoring: _Anchoring) -> Iterator[
 
 
 def _extended(rows: Iterator[pa.RecordBatch], anchoring: _Anchoring) -> Iterator[pa.RecordBatch]:
-    """The windows around repeated anchors, by digest and document.
+    """Extend the repeated anchors to both sides, as far as a window reaches. Neighbours merge into one passage."""
+    for block in batches.text_blocks(rows):
+        words = batches.Words(batches.utf8(block["text"]))
+        text_no = batches.owners(block["anchors"].value_lengths().to_numpy())
+        anchors, first_word = block["anchors"].flatten().to_numpy(), words.firsts[text_no]
+        starts = first_word + np.maximum(anchors - anchoring.period + 1, 0)
+        stops = first_word + np.minimum(anchors, words.counts[text_no] - anchoring.window) + 1
+        starts, stops = batches.merged_spans(starts[starts < stops], stops[starts < stops])
+        text_no = np.searchsorted(words.firsts, starts, side="right") - 1
+        position = starts - words.firsts[text_no]
+        texts = list(batches.slices(*words.runs(text_no, position, stops - starts + anchoring.window - 1)))
+        passages = block.select(DOCUMENT_KEY).take(text_no).append_column("start", pa.array(position, pa.int32()))
+        yield passages.append_column("text", pa.array(texts, pa.binary()))
+
+
+def _distinct_windows(passages: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The windows of the passages, by digest and document.
 
     A window that the task has itself seen in an earlier document is settled, and loses its digest. So a frequent
     window goes to its partition once for every few hundred thousand windows, not once for every occurrence.
     """
-    found = (_windows_around_anchors(block, anchoring) for block in batches.text_blocks(rows))
+    found = (_windows(block, window) for block in batches.text_blocks(passages))
     for windows in batches.gathered(found, COMBINED_ROWS):
         doc, version = batches.numbers(windows, *DOCUMENT_KEY)
         encoded = windows["digest"].dictionary_encode()
@@ -124,19 +141,13 @@ def _extended(rows: Iterator[pa.RecordBatch], anchoring: _Anchoring) -> Iterator
         yield pa.record_batch({"digest": digests, "doc": doc[firsts], "version": version[firsts], "starts": starts})
 
 
-def _windows_around_anchors(block: pa.RecordBatch, anchoring: _Anchoring) -> pa.RecordBatch:
-    words = batches.Words(batches.utf8(block["text"]))
-    text_no = batches.owners(block["anchors"].value_lengths().to_numpy())
-    anchors = block["anchors"].flatten().to_numpy()
-    last_start, first_word = words.counts[text_no] - anchoring.window, words.firsts[text_no]
-    wanted = np.zeros(words.counts.sum(), bool)
-    for shift in range(anchoring.period):
-        start = anchors - shift
-        wanted[(first_word + start)[(start >= 0) & (start <= last_start)]] = True
-    text_no, start = batches.owners(words.counts)[wanted], batches.ranges(0, words.counts)[wanted]
-    digests = list(map(xxhash.xxh3_128_digest, batches.slices(*words.runs(text_no, start, anchoring.window))))
-    windows = block.select(DOCUMENT_KEY).take(text_no).append_column("digest", pa.array(digests, pa.binary()))
-    return windows.append_column("start", pa.array(start, pa.int32()))
+def _windows(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    words = batches.Words(batches.utf8(passages["text"]))
+    n_windows = words.counts - window + 1
+    text_no, position = batches.owners(n_windows), batches.ranges(0, n_windows)
+    digests = list(map(xxhash.xxh3_128_digest, batches.slices(*words.runs(text_no, position, window))))
+    windows = passages.select(DOCUMENT_KEY).take(text_no).append_column("digest", pa.array(digests, pa.binary()))
+    return windows.append_column("start", pa.array(passages["start"].to_numpy()[text_no] + position, pa.int32()))
 
 
 def _cut(text: bytes, starts: pa.Array | None, window: int) -> tuple[int, int, bytes]:
