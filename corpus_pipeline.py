@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.llm.cluster import steps, stored
-from wagemill.llm.decontamination import drop_contaminated
+from wagemill.llm.decontamination import drop_contaminated, with_telling_lines
 from wagemill.llm.documents import WORD, named
 from wagemill.llm.language_id import fit_language_model, keep_identified
 from wagemill.llm.line_dedup import remove_repeated_lines
@@ -49,8 +49,8 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``. Null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of ``benchmark``, or a long line of one. Null and empty texts stay."""
+    return drop_contaminated(docs, with_telling_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

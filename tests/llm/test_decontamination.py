@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import BENCHMARK, ODD_ROWS, SHARED, numbered, prose, sample_rows, table, with_clashing_columns
 from tests.rows import frame
 from wagemill.llm import decontamination, queries
-from wagemill.llm.decontamination import ContainmentSettings, contained_items, drop_contaminated
+from wagemill.llm.decontamination import ContainmentSettings, contained_items, drop_contaminated, with_telling_lines
 
 pytestmark = pytest.mark.usefixtures("sql_functions_only")
 
@@ -71,6 +71,13 @@ def test_odd_rows_and_items(spark):
     assert_same_rows(clean.select("doc_id").collect(), [row[:1] for row in expected if not row[1]])
 
 
+def test_only_long_lines_of_a_single_item_become_items_themselves(spark):
+    instruction, own = prose("instruction", 12), prose("own", 10)
+    texts = [f"{instruction}\n{own}\n{prose(1, 9)}", f"{instruction}\nshort", ""]
+    items = frame(spark, BENCHMARK, [{"item_id": no, "text": text or None} for no, text in enumerate(texts)])
+    assert_same_rows(with_telling_lines(with_clashing_columns(items)).collect(), [*enumerate(texts), (0, own)])
+
+
 def test_empty_tables(spark):
     assert contained_items(table(spark, []), frame(spark, BENCHMARK, ODD_ITEMS)).collect() == []
     assert contained_items(table(spark, ODD_ROWS[:1]), frame(spark, BENCHMARK, [])).collect() == [(-5, False, [], 0)]

@@ -92,6 +92,21 @@ def drop_contaminated(
     return corpus.without(_small_side(_findings(corpus, benchmark, settings).select(*DOCUMENT_KEY)))
 
 
+def with_telling_lines(
+    benchmark: DataFrame, min_words: int = 10, settings: ContainmentSettings = ContainmentSettings()
+) -> DataFrame:
+    """The ids and texts of the items, and as further items their lines of ``min_words`` that no other item has.
+
+    Line deduplication can cut the middle out of a leaked item. The lines that are left still give it away.
+    """
+    source = Documents(benchmark, settings.item_id_column, settings.item_text_column)
+    items = benchmark.select(source.id.alias("id"), source.text.alias("text"))
+    lines = items.select("id", F.xxhash64("text").alias("item"), F.explode(F.split("text", "\n")).alias("line"))
+    owners = lines.filter(F.size(_words(F.col("line"))) >= min_words).groupBy("line")
+    telling = owners.agg(F.min("id").alias("id"), (F.min("item") == F.max("item")).alias("unique")).filter("unique")
+    return items.union(telling.select("id", "line")).toDF(settings.item_id_column, settings.item_text_column)
+
+
 def _findings(corpus: Documents, benchmark: DataFrame, settings: ContainmentSettings) -> DataFrame:
     """The key, ``item_ids`` and ``max_containment`` of each contaminated document."""
     texts = corpus.keyed()
