@@ -156,3 +156,18 @@ def test_the_first_look_previews_the_lowest_row_numbers(spark, odd_dir, tmp_path
 def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir):
     plan = physical_plan(market.salary_by_employment(spark, sample_dir))
     assert "ReadSchema: struct<salary_usd:bigint,employment_type:string>" in plan
+
+
+def test_sketches_keep_the_splits_of_the_scan_and_merge_uneven_groups_within_their_error(spark):
+    large, small = spark.range(0, 90_000, 1, 3), spark.range(90_000, 100_000, 1, 20)
+    table = large.union(small).withColumn("digit", F.substring(F.col("id").cast("string"), -1, 1))
+    estimates = [
+        sketches.approx_quartile_fences(table, ["id"]),
+        sketches.approx_distinct_counts(table),
+        sketches.approx_frequent_values(table, ["digit"]),
+    ]
+    assert not any("Coalesce" in physical_plan(estimate) for estimate in estimates)
+    [quartiles], distinct, frequent = (sorted(estimate.collect()) for estimate in estimates)
+    assert quartiles[1:5] == pytest.approx((100_000, 25_000, 50_000, 75_000), abs=100)
+    assert [row.approx_distinct for row in distinct] == pytest.approx([10, 100_000], rel=0.03)
+    assert [row.approx_count for row in frequent] == [10_000] * 10

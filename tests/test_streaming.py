@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
-from tests.rows import BODIES, CLEARS, POSTINGS, REQUESTS, at, frame, posting, request, request_fields, write_parquet
+from tests.rows import BODIES, POSTINGS, REQUESTS, at, frame, posting, request, request_fields, write_parquet
 from wagemill.operators import requests
 from wagemill.operators.cache import replay_cache
 from wagemill.plans.deploy import clear_cache

@@ -70,11 +70,6 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles, before it merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
     """A second session with the same settings but this number of shuffle partitions. The first is unchanged."""
     session = spark.newSession()
