@@ -3,11 +3,12 @@
 import heapq
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Mapping
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from wagemill.llm import batches
 from wagemill.llm.cluster import supply_library
 from wagemill.llm.documents import with_results
 
-_REMEMBERED_WORDS = 1 << 18
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+_BLOCK_BYTES = 12 << 20
+_REMEMBERED_BYTES = 12 << 20
+# The bytes with which a white-space character can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -52,6 +55,25 @@ def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]
     return n_merges
 
 
+class _Remembered:
+    """A function from strings to counts that is asked once per distinct string, as far as a bounded memory allows.
+
+    It keeps the strings that it saw first, which frequent ones are among.
+    """
+
+    def __init__(self, count: Callable[[pa.Array], np.ndarray]):
+        self._count = count
+        self._known, self._counts = pa.array([], pa.binary()), np.empty(0, np.int32)
+
+    def __call__(self, strings: pa.Array) -> np.ndarray:
+        n_known = len(self._known)
+        encoded = pa.concat_arrays([self._known, strings]).dictionary_encode()
+        counts = np.concatenate([self._counts, self._count(encoded.dictionary[n_known:])], dtype=np.int32)
+        for _, stop in batches.text_cuts(encoded.dictionary, _REMEMBERED_BYTES)[:1]:
+            self._known, self._counts = encoded.dictionary[:stop], counts[:stop]
+        return counts[encoded.indices[n_known:].to_numpy()]
+
+
 class Vocabulary:
     """The merge ranks and special strings of a byte-level BPE ``tokenizer.json``.
 
@@ -76,35 +98,50 @@ class Vocabulary:
         symbols = {byte + end for byte in pre_tokenizers.ByteLevel.alphabet() for end in ("", self._word_end)}
         if "ByteLevel" not in str(settings["pre_tokenizer"]) or not symbols <= model["vocab"].keys():
             raise ValueError(f"{path} has no symbol for every byte")
-        if self._words("a, b") != self._words("a,") + self._words(" b"):
+        if self._words("a, b") != self._words("a,") + self._words(" b") or " " in "".join(longest_first):
             raise ValueError(f"{path} lets tokens run across spaces")
 
-    def counter(self) -> Callable[[str], int]:
-        """A function that counts the tokens of a text, and remembers a bounded number of recent words."""
-        of_word = lru_cache(_REMEMBERED_WORDS)(self._count_word)
-
-        def of_stretch(stretch: str) -> int:
-            return sum(map(of_word, self._words(stretch)))
-
-        after_space = lru_cache(_REMEMBERED_WORDS)(lambda stretch: of_stretch(" " + stretch))
-
-        def of_text(text: str) -> int:
-            between_specials = self._special.split(text)
-            n_tokens = len(between_specials) - 1
+    def count(self, texts: list[bytes]) -> np.ndarray:
+        """The number of tokens in each UTF-8 text.
+
+        No token runs across the start of a space that stands before a word. Texts are cut there, into stretches
+        that recur far more often than texts do.
+        """
+        data, bounds = np.frombuffer(b"".join(texts), np.uint8), batches.offsets([len(text) for text in texts])
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
+        is_edge[bounds] = True
+        edges = np.flatnonzero(is_edge).astype(np.int32)
+        stretches = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        return np.diff(batches.offsets(self._of_stretches(stretches))[np.searchsorted(edges, bounds)])
+
+    @cached_property
+    def _of_stretches(self) -> _Remembered:
+        return _Remembered(self._count_stretches)
+
+    @cached_property
+    def _of_words(self) -> _Remembered:
+        return _Remembered(self._count_words)
+
+    def _count_stretches(self, stretches: pa.Array) -> np.ndarray:
+        words, word_bounds, n_specials = [], [0], []
+        for stretch in batches.decoded(stretches):
+            between_specials = self._special.split(stretch)
             for part in between_specials:
-                first, *others = _SPACE_BEFORE_WORD.split(part)
-                n_tokens += of_stretch(first) + sum(map(after_space, others))
-            return n_tokens
+                words += self._words(part)
+            word_bounds.append(len(words))
+            n_specials.append(len(between_specials) - 1)
+        in_words = np.diff(batches.offsets(self._of_words(pa.array(words, pa.binary())))[word_bounds])
+        return in_words + np.array(n_specials, np.int64)
 
-        return of_text
+    def _count_words(self, words: pa.Array) -> np.ndarray:
+        spellings = ([*word[:-1], word[-1] + self._word_end] for word in batches.decoded(words))
+        return np.array([len(symbols) - count_merges(symbols, self._ranks) for symbols in spellings], np.int64)
 
     def _words(self, text: str) -> list[str]:
         normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _count_word(self, word: str) -> int:
-        return len(word) - count_merges([*word[:-1], word[-1] + self._word_end], self._ranks)
-
 
 def count_tokens(
     docs: DataFrame, vocabulary_path: str | Path, limit: int = 2048, text_column: str = "text"
@@ -120,11 +157,10 @@ def count_tokens(
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
 
     @F.arrow_udf("bigint")
-    def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of_text = vocabulary.value.counter()
-        for batch in texts:
-            blocks = (batches.decoded(batch[start:stop]) for start, stop in batches.text_cuts(batch))
-            yield pa.array([of_text(text) for block in blocks for text in block], pa.int64())
+    def count(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value, and with it the remembered words, from one task to the next.
+        blocks = (batches.utf8(texts[start:stop]) for start, stop in batches.text_cuts(texts, _BLOCK_BYTES))
+        return pa.array(np.concatenate([np.empty(0, np.int64), *map(vocabulary.value.count, blocks)]))
 
     n_tokens = count("text")
     n_bytes = F.octet_length("text").cast("bigint")
