@@ -42,7 +42,7 @@ class SortedRanges:
         group = [within_each, *self._by] if within_each else self._by
         openings = self._openings(group, weights, within_each).withColumn(_IS_DATA, F.lit(False))
         rows = self._rows.withColumn(_IS_DATA, F.lit(True)).unionByName(openings, allowMissingColumns=True)
-        rows = rows.repartitionById(max(self._rows.rdd.getNumPartitions(), 1), _RANGE)
+        rows = rows.repartitionById(self._n_ranges(), _RANGE)
         if within_each:
             copies = rows.withColumn(within_each, F.explode(within_each))
             rows = copies.groupBy(*copies.drop(*weights).columns).agg(*[F.sum(w).alias(w) for w in weights])
@@ -52,6 +52,10 @@ class SortedRanges:
         totals |= {f"{w}_total": F.max(f"{w}_total").over(so_far) for w in weights}
         return rows.withColumns(totals).filter(_IS_DATA).drop(_RANGE, _IS_DATA, _WHOLE_TABLE)
 
+    def _n_ranges(self) -> int:
+        """The last row tells how many ranges there are. Only its own range is read for it."""
+        return 1 + max((row[_RANGE] for row in self._rows.select(_RANGE).tail(1)), default=0)
+
     def _openings(self, group: Sequence[str], weights: Sequence[str], within_each: str | None) -> DataFrame:
         """A row to open each group's part of each range, with the weights before it and the group's totals."""
         rows = self._rows.withColumn(within_each, F.explode(within_each)) if within_each else self._rows
