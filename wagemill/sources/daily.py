@@ -16,6 +16,8 @@ DAY = "day"
 BATCH_NO = "batch_no"
 # Spark's JSON writer would otherwise cut times to milliseconds and leave out null fields.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+# The underscore hides the runs from anyone who reads the journal's folder as a plain table.
+_RUNS = "_runs"
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -23,6 +25,11 @@ def days_in(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(DAY).dropna().distinct().collect())
 
 
+def _days_under(spark: SparkSession, folder: str) -> list[date]:
+    names = files.matching_names(spark, f"{folder}/{DAY}=*")
+    return [date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in names]
+
+
 @dataclass(frozen=True)
 class _PartitionedByDay:
     """Files with the columns ``types``, in a folder for each value of the partition columns."""
@@ -36,13 +43,14 @@ class _PartitionedByDay:
 
     def days(self) -> list[date]:
         """The days that have a folder, sorted."""
-        names = files.matching_names(self.spark, f"{self.path}/{DAY}=*")
-        return [date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in names]
+        return _days_under(self.spark, self.path)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of some days, or of all, with the partition columns. Other days' files are not even listed."""
+        return self._read_folders([self._folder(day) for day in self.days() if days is None or day in days])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
         schema = ddl({**self.types, **self.partition_types})
-        folders = [self._folder(day) for day in self.days() if days is None or day in days]
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.format(self.file_format).schema(schema).options(**JSON_OPTIONS)
@@ -76,3 +84,65 @@ class BatchJournal(_PartitionedByDay):
     def put_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch's rows. A repeated batch replaces its own earlier ones."""
         self._overwrite_partitions(rows.withColumn(BATCH_NO, F.lit(batch_no)))
+
+
+@dataclass(frozen=True)
+class CompactedJournal(BatchJournal):
+    """A journal that later batches read again, and that stays cheap to read however many parts a day has.
+
+    Every ``fan_in`` parts of a day are copied into a run, every ``fan_in`` runs into a longer one, and so on. A
+    reader opens the longest runs and the few parts after them. Only parts before the current batch are merged, as
+    they can no longer change. A run counts once it is marked; one that a crash cut short is built again.
+    """
+
+    fan_in: int = 16
+
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        merged = [day for day in _days_under(self.spark, f"{self.path}/{_RUNS}") if days is None or day in days]
+        if not merged:
+            return super().read(days)
+        folders = [self._folder(day) for day in self.days() if day not in merged and (days is None or day in days)]
+        runs = []
+        for day in merged:
+            covered = -1
+            for first, last in sorted(self._marked_runs(day), key=lambda run: (run[0], -run[1])):
+                if first > covered:
+                    runs.append(self._run_folder(day, f"{first}-{last}"))
+                    covered = last
+            folders += [f"{self._folder(day)}/{BATCH_NO}={part}" for part in self._parts(day) if part > covered]
+        parts = self._read_folders(folders)
+        reader = self.spark.read.schema(parts.schema)
+        return parts.unionByName(reader.parquet(*runs, recursiveFileLookup=True)) if runs else parts
+
+    def put_batch(self, rows: DataFrame, batch_no: int) -> None:
+        super().put_batch(rows, batch_no)
+        for day in days_in(rows) if batch_no >= self.fan_in else ():
+            settled = [part for part in self._parts(day) if part < batch_no]
+            length = 1
+            while settled and len(settled) % (length * self.fan_in) == 0:
+                length *= self.fan_in
+            if length > 1:
+                self._merge(day, settled[-length], settled[-1])
+
+    def _merge(self, day: date, first: int, last: int) -> None:
+        if (first, last) in self._marked_runs(day):
+            return
+        folder = self._run_folder(day, f"{first}-{last}")
+        rows = self.read([day]).filter(F.col(BATCH_NO).between(first, last))
+        rows.hint("rebalance").write.mode("overwrite").parquet(folder)
+        files.write_json(self.spark, f"{folder}.json", {"first_batch": first, "last_batch": last})
+
+    def _parts(self, day: date) -> list[int]:
+        names = files.matching_names(self.spark, f"{self._folder(day)}/{BATCH_NO}=*")
+        return sorted(int(name.removeprefix(f"{BATCH_NO}=")) for name in names)
+
+    def _marked_runs(self, day: date) -> list[tuple[int, ...]]:
+        marks = files.matching_names(self.spark, self._run_folder(day, "*.json"))
+        return [tuple(map(int, mark.removesuffix(".json").split("-"))) for mark in marks]
+
+    def _run_folder(self, day: date, name: str) -> str:
+        return f"{self.path}/{_RUNS}/{DAY}={day.isoformat()}/{name}"

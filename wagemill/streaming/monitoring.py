@@ -18,7 +18,7 @@ from wagemill.operators.window_drift import Baseline
 from wagemill.schema import LOG_TYPES, MONITORED_COLUMNS
 from wagemill.session import materialize, small_frame
 from wagemill.sources import files
-from wagemill.sources.daily import DAY, BatchJournal, DailyTable, days_in
+from wagemill.sources.daily import DAY, CompactedJournal, DailyTable, days_in
 from wagemill.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -99,7 +99,7 @@ class DriftStream(StreamJob):
         super().__init__(spark, folder)
         self._baseline = Baseline(baseline)
         self._days = days
-        self._counts = BatchJournal(spark, f"{self.folder}/counts", _COUNT_TYPES)
+        self._counts = CompactedJournal(spark, f"{self.folder}/counts", _COUNT_TYPES)
         self._scores = DailyTable(spark, f"{self.folder}/scores", _DRIFT_TYPES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
