@@ -1,8 +1,10 @@
 """Token counts by byte-pair merging with a heap and a linked list. No token ids are ever made."""
 
+import base64
 import heapq
 import json
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from functools import cached_property
 from itertools import pairwise
@@ -12,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from wagemill.llm import batches
 from wagemill.llm.cluster import supply_library
@@ -24,13 +27,17 @@ _REMEMBERED_BYTES = 12 << 20
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+# How byte-level vocabularies usually cut text into words. A rank file does not carry its pattern.
+_USUAL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PIECE_SPACE = "\u2581"
 
 
-def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]) -> int:
-    """Merge the adjacent pair of lowest rank, leftmost first, until none has a rank. ``symbols`` is used up.
+def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], float]) -> int:
+    """Merge the adjacent pair of lowest rank, leftmost first, until none has a rank, and count the merges.
 
     A merge relinks two neighbours and offers at most two new pairs, so a word of n symbols takes n log n steps.
-    Heap entries that a merge has outdated are recognised when they come up.
+    Heap entries that a merge has outdated are recognised when they come up. ``symbols`` is merged in place, with
+    ``None`` in the places that fall empty.
     """
     heap = [(rank, left) for left, rank in enumerate(map(ranks.get, pairwise(symbols))) if rank is not None]
     heapq.heapify(heap)
@@ -74,7 +81,33 @@ class _Remembered:
         return counts[encoded.indices[n_known:].to_numpy()]
 
 
-class Vocabulary:
+class Vocabulary(ABC):
+    """Counts tokens by stretches: pieces of text that no token runs out of, and that recur far more than texts do."""
+
+    def count(self, texts: list[bytes]) -> np.ndarray:
+        """The number of tokens in each UTF-8 text."""
+        data, bounds = np.frombuffer(b"".join(texts), np.uint8), batches.offsets([len(text) for text in texts])
+        is_edge = np.zeros(len(data) + 1, bool)
+        self._mark_edges(data, is_edge)
+        is_edge[bounds] = True
+        edges = np.flatnonzero(is_edge).astype(np.int32)
+        stretches = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        return np.diff(batches.offsets(self._of_stretches(stretches))[np.searchsorted(edges, bounds)])
+
+    def _mark_edges(self, data: np.ndarray, is_edge: np.ndarray) -> None:
+        """A stretch begins with each space that stands before a word."""
+        is_edge[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
+
+    @cached_property
+    def _of_stretches(self) -> _Remembered:
+        return _Remembered(self._count_stretches)
+
+    @abstractmethod
+    def _count_stretches(self, stretches: pa.Array) -> np.ndarray:
+        """The number of tokens in each stretch."""
+
+
+class MergeListVocabulary(Vocabulary):
     """The merge ranks and special strings of a byte-level BPE ``tokenizer.json``.
 
     The file's own normalizer and pre-tokenizer cut the text into words, so that every Unicode rule is the one
@@ -101,24 +134,6 @@ class Vocabulary:
         if self._words("a, b") != self._words("a,") + self._words(" b") or " " in "".join(longest_first):
             raise ValueError(f"{path} lets tokens run across spaces")
 
-    def count(self, texts: list[bytes]) -> np.ndarray:
-        """The number of tokens in each UTF-8 text.
-
-        No token runs across the start of a space that stands before a word. Texts are cut there, into stretches
-        that recur far more often than texts do.
-        """
-        data, bounds = np.frombuffer(b"".join(texts), np.uint8), batches.offsets([len(text) for text in texts])
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
-        is_edge[bounds] = True
-        edges = np.flatnonzero(is_edge).astype(np.int32)
-        stretches = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-        return np.diff(batches.offsets(self._of_stretches(stretches))[np.searchsorted(edges, bounds)])
-
-    @cached_property
-    def _of_stretches(self) -> _Remembered:
-        return _Remembered(self._count_stretches)
-
     @cached_property
     def _of_words(self) -> _Remembered:
         return _Remembered(self._count_words)
@@ -143,18 +158,90 @@ class Vocabulary:
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
 
+class RankVocabulary(Vocabulary):
+    """A ``.tiktoken`` file of byte strings and their ranks, for words cut in the usual byte-level way."""
+
+    def __init__(self, path: str | Path):
+        entries = map(bytes.split, Path(path).read_bytes().splitlines())
+        # Latin-1 spells each byte as one character.
+        self._tokens = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in entries}
+        self._ranks = _ranks_of_halves(self._tokens)
+        self._splitter = pre_tokenizers.Split(Regex(_USUAL_WORDS), "isolated")
+
+    def _count_stretches(self, stretches: pa.Array) -> np.ndarray:
+        cut = map(self._splitter.pre_tokenize_str, batches.decoded(stretches))
+        return np.array([sum(self._count_word(word) for word, _ in words) for words in cut], np.int64)
+
+    def _count_word(self, word: str) -> int:
+        spelling = word.encode().decode("latin-1")
+        return 1 if spelling in self._tokens else len(spelling) - count_merges(list(spelling), self._ranks)
+
+
+class PieceVocabulary(Vocabulary):
+    """A SentencePiece BPE ``.model`` with byte fallback: a character that is in no piece counts by its bytes.
+
+    The model's own normalizer prepares the text. One that does not encode its own pieces by plain merging is refused.
+    """
+
+    def __init__(self, path: str | Path):
+        self._model = model = SentencePieceProcessor(model_file=str(path))
+        ids = range(len(model))
+        plain = [no for no in ids if not (model.is_control(no) or model.is_unknown(no) or model.is_byte(no))]
+        self._pieces = {model.id_to_piece(no).replace(_PIECE_SPACE, " "): -model.get_score(no) for no in plain}
+        self._ranks = _ranks_of_halves(self._pieces)
+        if sum(map(model.is_byte, ids)) < 256:
+            raise ValueError(f"{path} has no symbol for every byte")
+        if any(" " in piece.lstrip(" ") for piece in self._pieces):
+            raise ValueError(f"{path} lets tokens run across spaces")
+        trials = (first + second for first, second in pairwise(self._pieces))
+        if any(self._count_stretch(self._normalized(text)) != len(model.encode(text)) for text in trials):
+            raise ValueError(f"{path} is not plain byte-pair encoding")
+
+    def count(self, texts: list[bytes]) -> np.ndarray:
+        return super().count([self._normalized(text.decode(errors="replace")).encode() for text in texts])
+
+    def _normalized(self, text: str) -> str:
+        return self._model.normalize(text).replace(_PIECE_SPACE, " ")
+
+    def _mark_edges(self, data: np.ndarray, is_edge: np.ndarray) -> None:
+        """Spaces can merge with each other, so a stretch begins with the first of a run."""
+        is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+
+    def _count_stretches(self, stretches: pa.Array) -> np.ndarray:
+        return np.array([self._count_stretch(stretch) for stretch in batches.decoded(stretches)], np.int64)
+
+    def _count_stretch(self, stretch: str) -> int:
+        symbols = list(stretch)
+        n_left = len(stretch) - count_merges(symbols, self._ranks)
+        return n_left + sum(len(symbol.encode()) - 1 for symbol in symbols if symbol and symbol not in self._pieces)
+
+
+def _ranks_of_halves(tokens: Mapping[str, float]) -> dict[tuple[str, str], float]:
+    """Where tokens are ranked instead of merges, any two symbols that spell a token merge at its rank."""
+    return {(token[:cut], token[cut:]): rank for token, rank in tokens.items() for cut in range(1, len(token))}
+
+
+def read_vocabulary(path: str | Path) -> Vocabulary:
+    """The vocabulary in a ``.json``, ``.tiktoken`` or ``.model`` file."""
+    kinds = {".json": MergeListVocabulary, ".tiktoken": RankVocabulary, ".model": PieceVocabulary}
+    if Path(path).suffix not in kinds:
+        raise ValueError(f"{path} does not end in one of {', '.join(kinds)}")
+    return kinds[Path(path).suffix](path)
+
+
 def count_tokens(
     docs: DataFrame, vocabulary_path: str | Path, limit: int = 2048, text_column: str = "text"
 ) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to every row.
 
-    Texts of any length are counted whole, without begin or end tokens. A special string inside a text is one token.
+    Texts of any length are counted whole, without begin or end tokens. A special string inside a text is one token
+    under a ``.json`` vocabulary, and ordinary text under a ``.tiktoken`` or ``.model`` one.
 
     A null or empty text has no tokens, repeated rows are each counted, and an empty table stays empty. Input
     columns with the names of the results are replaced. Nothing is shuffled; only the vocabulary is broadcast.
     """
     supply_library(docs.sparkSession)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
