@@ -1,11 +1,11 @@
-"""Where scratch data goes."""
+"""How a session is set up, and where scratch data goes."""
 
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from wagemill.session import run_together, scratch_folder, shared_folder
+from wagemill.session import LOCAL_SETTINGS, default_settings, run_together, scratch_folder, shared_folder
 from wagemill.sources.temporary import temporary_tables
 
 
@@ -16,6 +16,12 @@ def cluster_session(settings):
     return session
 
 
+@pytest.mark.parametrize("master", [None, "yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_the_settings_for_one_machine_never_reach_a_cluster(master):
+    assert LOCAL_SETTINGS.items() <= default_settings("local[2]").items()
+    assert not LOCAL_SETTINGS.keys() & default_settings(master).keys()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))

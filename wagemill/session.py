@@ -26,14 +26,29 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, throughput matters more than short pauses, and broadcasts cross no network. Every stage allocates
+# a whole block for its broadcast, and fitting a model takes a thousand stages.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12.5",
+    "spark.broadcast.blockSize": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("wagemill").config(map={**SESSION_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("wagemill").config(map={**default_settings(master), **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def default_settings(master: str | None) -> dict[str, str]:
+    """The settings of a new session. The JVMs of a cluster are left as its operators set them up."""
+    return SESSION_SETTINGS | (LOCAL_SETTINGS if master and _is_local(master) else {})
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -43,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wagemill-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
