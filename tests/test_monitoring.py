@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.plan_checks import n_scans, recorded_plans
 from tests.rows import LOG, at, column, frame, write_parquet
-from wagemill.operators import dashboard, drift, quality
+from wagemill.operators import dashboard, drift, quality, window_drift
 from wagemill.operators.alerts import MEASUREMENTS, with_alerts
 from wagemill.operators.counts import as_numbers, count_values
 from wagemill.operators.monitoring import as_monitored, current_window
-from wagemill.operators.ordering import SortedRanges
+from wagemill.operators.ordering import RANGE_ROWS_SETTING, SortedRanges
 from wagemill.operators.window_drift import Baseline
 from wagemill.plans.monitor import backfill, monitor
 from wagemill.queries import monitoring, monitoring_sql
@@ -201,6 +201,31 @@ def test_a_window_gets_the_result_of_a_comparison_of_its_own_in_every_test(spark
     assert_same_rows(found, drift.drift_by_column(drift.paired_counts(baseline, current, list(spreads))).collect())
 
 
+def test_overlapping_windows_are_ranked_in_bounded_tasks_and_look_up_only_crossings(spark, configure, monkeypatch):
+    configure({RANGE_ROWS_SETTING: 4000})
+    baseline = spark.range(5000).selectExpr("double(id) AS v")
+    current = spark.range(4000).selectExpr("id * 1.5D - 500 AS v")
+    prepared, days = Baseline(baseline, ["v"]), [date(2025, 1, day) for day in range(1, 9)]
+    totals, join, task_rows, n_looked_up = SortedRanges.running_totals, window_drift.lookup_join, [], []
+
+    def counted_totals(*arguments, **options):
+        ranked = totals(*arguments, **options)
+        if "within_each" in options:
+            task_rows.extend(n for _task, n in ranked.groupBy(F.spark_partition_id()).count().collect())
+        return ranked
+
+    def counted_join(rows, *arguments):
+        n_looked_up.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(SortedRanges, "running_totals", counted_totals)
+    monkeypatch.setattr(window_drift, "lookup_join", counted_join)
+    counts = count_values(current, as_numbers(["v"])).withColumn("windows", F.array(*map(F.lit, days)))
+    found = prepared.drift_by_window(counts, days).drop("window").collect()
+    assert sum(task_rows) == 32_000 and max(task_rows) < 8000 and sum(n_looked_up) < 500
+    assert_same_rows(found, drift.drift_by_column(drift.paired_counts(baseline, current, ["v"])).collect() * 8)
+
+
 def test_the_baseline_rows_processed_do_not_grow_with_the_windows(spark, monkeypatch):
     baseline, totals, n_ranked = Baseline(spark.range(5000).toDF("v"), ["v"]), SortedRanges.running_totals, []
 

@@ -1,17 +1,26 @@
 """Ranks, running totals and top rows, for groups that are too large for one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagemill.session import materialize
 
+RANGE_ROWS_SETTING = "spark.wagemill.rowsPerRange"
+_DEFAULT_RANGE_ROWS = 250_000
 _RANGE = "_range"
 _IS_DATA = "_is_data"
 _WHOLE_TABLE = "_whole_table"
 
 
+def ranges_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many ranges keep a task's share of ``n_rows`` bounded; None if any number does."""
+    n_ranges = math.ceil(n_rows / int(spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS))))
+    return max(n_ranges, spark.sparkContext.defaultParallelism) if n_ranges > 1 else None
+
+
 class SortedRanges:
     """A table cut into consecutive, evenly filled ranges of a sort order.
 
@@ -32,12 +41,18 @@ class SortedRanges:
         """The table's rows, read from the checkpoint."""
         return self._rows.drop(_RANGE, _WHOLE_TABLE)
 
-    def running_totals(self, *weights: str, within_each: str | None = None) -> DataFrame:
+    def running_totals(
+        self, *weights: str, within_each: str | None = None, neighbours: Sequence[str] = ()
+    ) -> DataFrame:
         """Add, for each weight column ``w``, ``w_upto`` (this row included) and the group's ``w_total``.
 
         ``within_each`` can name an array column that lists overlapping subgroups, such as sliding windows. The
         totals then run within each of them, and its rows that differ only in their weights are added up to
-        one. Rows are copied into their subgroups after the last shuffle, so the copies never travel.
+        one. Rows are copied into their subgroups after the last shuffle, so the copies never travel. Nor
+        does Spark see them when it sizes the ranges, so ``n_ranges`` should allow for them.
+
+        For each column ``c`` of ``neighbours``, ``c_before`` and ``c_after`` are its values in the group's adjacent
+        rows. They are null at the edges of a range.
         """
         group = [within_each, *self._by] if within_each else self._by
         openings = self._openings(group, weights, within_each).withColumn(_IS_DATA, F.lit(False))
@@ -50,6 +65,8 @@ class SortedRanges:
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {f"{w}_upto": F.sum(w).over(so_far) for w in weights}
         totals |= {f"{w}_total": F.max(f"{w}_total").over(so_far) for w in weights}
+        totals |= {f"{c}_before": F.lag(c).over(in_order) for c in neighbours}
+        totals |= {f"{c}_after": F.lead(c).over(in_order) for c in neighbours}
         return rows.withColumns(totals).filter(_IS_DATA).drop(_RANGE, _IS_DATA, _WHOLE_TABLE)
 
     def _n_ranges(self) -> int:

@@ -1,8 +1,8 @@
 """Exact drift tests for many windows against one baseline, at a cost that never multiplies the two.
 
 The baseline's cumulative counts, and their integral, are built once. A window brings only its own values. Each
-looks up its place in the baseline by value, and the stretch of ranks that it covers by rank. Baseline values that
-a window lacks enter the statistics through totals.
+looks up its place in the baseline by value, and the integral is looked up by rank where the two distributions cross.
+Baseline values that a window lacks enter the statistics through totals.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,13 @@ from wagemill.operators.counts import as_numbers, column_counts, with_column_fac
 from wagemill.operators.drift import apply_fitting_tests
 from wagemill.operators.drift_statistics import divergence_term, z_statistic
 from wagemill.operators.joins import lookup_join
-from wagemill.operators.ordering import SortedRanges
+from wagemill.operators.ordering import SortedRanges, ranges_for
 from wagemill.schema import MONITORED_COLUMNS, require_columns
 from wagemill.session import materialize
 
+_COMPARISON = ["window", "column_name"]
+_ENDS = ("start", "end")
+
 
 class Baseline:
     """The distributions of a table's columns, prepared for any number of comparisons."""
@@ -69,9 +72,15 @@ class Baseline:
         asked_for = F.array_intersect("windows", F.lit([day.isoformat() for day in windows]).cast("array<date>"))
         placed = self._placed(current.select("column_name", "value", asked_for.alias("window"), "n"))
         usable = placed.withColumn("cur", F.when(finite(F.col("value")).isNotNull(), F.col("n")).otherwise(0))
-        cumulated = SortedRanges(usable, ["column_name"], ["value"]).running_totals("cur", "n", within_each="window")
-        ends = self._with_integrals(with_column_facts(cumulated, self._facts))
-        sums = with_column_facts(ends.groupBy("window", "column_name").agg(*_sums()), self._facts)
+        usable = usable.withColumn("reached", _if_usable(F.col("ref_upto"))).drop("ref_upto")
+        n_copies = placed.agg(F.count("*") * F.max(F.size("window"))).first()[0] or 0
+        ranges = SortedRanges(usable, ["column_name"], ["value"], ranges_for(current.sparkSession, n_copies))
+        cumulated = ranges.running_totals("cur", "n", within_each="window", neighbours=["reached"])
+        ends = _open_ends()
+        stretches = with_column_facts(cumulated, self._facts).withColumns(ends)
+        parts = materialize(stretches.groupBy(*_COMPARISON, *ends).agg(*_sums()))
+        terms = parts.unionByName(self._integrals(parts), allowMissingColumns=True)
+        sums = with_column_facts(terms.groupBy(*_COMPARISON).agg(*_merged_sums()), self._facts)
         return apply_fitting_tests(sums.withColumns(_statistics()), ["window"])
 
     def _placed(self, counts: DataFrame) -> DataFrame:
@@ -82,16 +91,17 @@ class Baseline:
         own = totals.filter(F.col("window").isNotNull()).select(*counts.columns, "ref_upto", "mass_upto")
         return materialize(own.join(self._values.drop("mass"), ["column_name", "value"], "left").fillna({"ref": 0}))
 
-    def _with_integrals(self, values: DataFrame) -> DataFrame:
-        """Two rows per value, for both ends of its stretch of ranks, with the ``integral`` of the baseline to there."""
-        rank = F.when(F.col("is_end"), _stretch_end()).otherwise(_stretch_start())
-        whole_rank = F.when(F.col("cur") > 0, F.least(F.greatest(F.ceil(rank), F.lit(1)), "n_ref"))
-        ends = values.withColumn("is_end", F.explode(F.lit([False, True])))
-        ends = ends.withColumn("cell", F.floor(F.try_divide(whole_rank, _cell_width())))
-        found = lookup_join(ends, self._steps, ["column_name", "cell"], ["window", "value"])
-        in_step = F.col("height").isNull() | whole_rank.between(F.col("first_rank"), F.col("last_rank"))
+    def _integrals(self, parts: DataFrame) -> DataFrame:
+        """One row for each of the :func:`_open_ends`. Its ``area`` is the signed integral of the baseline to there."""
+        both = [F.struct(F.col(f"{end}_rank").alias("rank"), F.col(f"{end}_adds").alias("adds")) for end in _ENDS]
+        ends = parts.select(*_COMPARISON, F.inline(F.array(*both))).dropna(subset=["rank"])
+        rank = F.col("rank")
+        whole_rank = F.least(F.greatest(F.ceil(rank), F.lit(1)), "n_ref")
+        ends = with_column_facts(ends, self._facts).withColumn("cell", F.floor(F.try_divide(whole_rank, _cell_width())))
+        found = lookup_join(ends, self._steps, ["column_name", "cell"], ["window", "rank"], "inner")
+        in_step = found.filter(whole_rank.between(F.col("first_rank"), F.col("last_rank")))
         integral = F.col("integral_upto") - F.col("height") * (F.col("last_rank") - rank)
-        return found.filter(in_step).withColumn("integral", integral)
+        return in_step.select(*_COMPARISON, F.when(F.col("adds"), integral).otherwise(-integral).alias("area"))
 
 
 def _offset() -> Column:
@@ -111,37 +121,63 @@ def _stretch_end() -> Column:
     return F.try_divide("cur_upto", "cur_total") * F.col("n_ref")
 
 
+def _if_usable(term: Column) -> Column:
+    return F.when(F.col("cur") > 0, term)
+
+
+def _open_ends() -> dict[str, Column]:
+    """The ranks at which a value's stretch needs the baseline's integral, and whether it adds or subtracts it.
+
+    One stretch ends where the next starts. Unless the distributions cross there, one of the two adds the integral
+    and the other subtracts it, so neither needs it.
+    """
+    reached, start, end = F.col("reached"), _stretch_start(), _stretch_end()
+    sides = [
+        (start, reached > start, F.col("reached_before") < start),
+        (end, reached < end, F.col("reached_after") > end),
+    ]
+    ends = {}
+    for name, (rank, adds, neighbour_adds) in zip(_ENDS, sides, strict=True):
+        is_open = adds == F.coalesce(neighbour_adds, adds)
+        ends |= {f"{name}_rank": F.when(is_open, rank), f"{name}_adds": F.when(is_open, adds)}
+    return ends
+
+
 def _sums() -> list[Column]:
-    """Aggregates over the two rows of each of a window's values.
+    """Aggregates over a window's values. The ``area`` still lacks the integrals at the :func:`_open_ends`.
 
     The area between two cumulative distributions is also the area between their quantile functions. Over the
-    stretch of ranks where the window has one value, the baseline lies below it up to ``ref_upto``, and then above.
+    stretch of ranks where the window has one value, the baseline lies below it up to ``reached``, and then above.
     """
-    is_end, ref, cur, reached = F.col("is_end"), F.col("ref"), F.col("cur"), F.col("ref_upto")
-    start, end, integral = _stretch_start(), _stretch_end(), F.col("integral")
+    ref, cur, reached = F.col("ref"), F.col("cur"), F.col("reached")
+    start, end = _stretch_start(), _stretch_end()
     crosses = (start < reached) & (reached < end)
     of_value = _offset() * (2 * F.least(F.greatest(reached, start), end) - start - end)
     at_crossing = F.when(crosses, 2 * F.col("mass_upto")).otherwise(0.0)
-    at_end = F.when(reached < end, integral).otherwise(-integral) + of_value - at_crossing
-    area = F.when(is_end, at_end).otherwise(F.when(reached > start, integral).otherwise(-integral))
-
-    def once(term: Column) -> Column:
-        return F.when(is_end & (cur > 0), term)
-
     p, q = F.try_divide(ref, "n_ref"), F.try_divide(cur, "cur_total")
     expected = p * F.col("cur_total")
     return [
-        total(F.col("n"), is_end).alias("cur_rows"),
-        total(F.col("n"), is_end & F.col("value").isNull()).alias("cur_missing"),
-        total(once(cur)).alias("n_cur"),
-        total(once(ref)).alias("ref_met"),
-        F.count_if(once(ref == 0)).alias("n_unseen"),
-        F.sum(area).alias("area"),
-        F.max(once(F.greatest(F.abs(reached - end), F.abs(reached - ref - start)))).alias("rank_gap"),
-        F.sum(once(divergence_term(p, q))).alias("divergence"),
-        F.sum(once(F.try_divide(F.pow(cur - expected, 2), expected))).alias("squares"),
-        F.max(once(F.col("value"))).alias("cur_top"),
-        F.max_by(cur, once(F.col("value"))).alias("cur_at_top"),
+        total(F.col("n")).alias("cur_rows"),
+        total(F.col("n"), F.col("value").isNull()).alias("cur_missing"),
+        total(_if_usable(cur)).alias("n_cur"),
+        total(_if_usable(ref)).alias("ref_met"),
+        F.count_if(_if_usable(ref == 0)).alias("n_unseen"),
+        F.sum(_if_usable(of_value - at_crossing)).alias("area"),
+        F.max(_if_usable(F.greatest(F.abs(reached - end), F.abs(reached - ref - start)))).alias("rank_gap"),
+        F.sum(_if_usable(divergence_term(p, q))).alias("divergence"),
+        F.sum(_if_usable(F.try_divide(F.pow(cur - expected, 2), expected))).alias("squares"),
+        F.max(_if_usable(F.col("value"))).alias("cur_top"),
+        F.max_by(cur, _if_usable(F.col("value"))).alias("cur_at_top"),
+    ]
+
+
+def _merged_sums() -> list[Column]:
+    """The :func:`_sums` of a window from those of its parts."""
+    added = ("cur_rows", "cur_missing", "n_cur", "ref_met", "n_unseen", "area", "divergence", "squares")
+    return [
+        *[F.sum(name).alias(name) for name in added],
+        F.max_by("cur_at_top", "cur_top").alias("cur_at_top"),
+        *[F.max(name).alias(name) for name in ("rank_gap", "cur_top")],
     ]
 
 
