@@ -8,11 +8,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.rows import BODIES, POSTINGS, REQUESTS, at, frame, posting, request, request_fields, write_parquet
 from wagemill.operators import requests
 from wagemill.operators.cache import replay_cache
+from wagemill.operators.ordering import RANGE_ROWS_SETTING, SortedRanges
 from wagemill.plans.deploy import clear_cache
 from wagemill.plans.score import score
 from wagemill.queries import monitoring_sql, preparation_sql, serving_sql
@@ -79,6 +81,23 @@ def test_window_drift(spark, odd_dir, tmp_path):
     assert_matches_sql(job.window_drift(), connect(odd_dir), monitoring_sql.WINDOW_DRIFT)
 
 
+def test_window_drift_is_ranked_in_tasks_of_bounded_size(spark, sample_dir, configure, monkeypatch, tmp_path):
+    configure({RANGE_ROWS_SETTING: 3000})
+    totals, task_rows = SortedRanges.running_totals, []
+
+    def counted(*arguments, **options):
+        ranked = totals(*arguments, **options)
+        if "within_each" in options:
+            task_rows.extend(n for _task, n in ranked.groupBy(F.spark_partition_id()).count().collect())
+        return ranked
+
+    monkeypatch.setattr(SortedRanges, "running_totals", counted)
+    job = DriftStream(spark, str(tmp_path / "job"), read_table(spark, sample_dir, "train_matrix"))
+    job.catch_up(table_path(sample_dir, "prediction_log"))
+    assert max(task_rows) < 6000 < sum(task_rows)
+    assert_matches_sql(job.window_drift(), connect(sample_dir), monitoring_sql.WINDOW_DRIFT)
+
+
 def test_cache_traffic(spark, odd_dir, tmp_path):
     def new_job():
         return CacheTrafficStream(spark, str(tmp_path / "job"), ParquetTable(table_path(odd_dir, "cache_clears")))
