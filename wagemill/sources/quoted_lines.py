@@ -7,12 +7,12 @@ of lines is worked through for both. A short pass over one row per block then te
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wagemill.functions.csv_fields import has_unclosed_quote, raw_fields
+from wagemill.functions.csv_fields import ends_inside_quotes
 from wagemill.operators.joins import lookup_join
 from wagemill.session import materialize, store
 
 _BLOCK = ["file_name", "block"]
-_FINAL_BREAK = r"(?:\r\n|\r|\n)\z"
+_CASES = {"outside": False, "inside": True}
 
 
 def join_quoted_lines(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
@@ -27,17 +27,16 @@ def join_quoted_lines(lines: DataFrame, block_lines: int = 100_000) -> DataFrame
         {
             "block": F.floor(F.col("line_no") / block_lines),
             "filled": ~text.isin("\n", "\r", "\r\n"),
-            "if_outside": has_quote & has_unclosed_quote(raw_fields(text)),
-            "if_inside": ~has_quote | has_unclosed_quote(raw_fields(F.concat(F.lit('"'), text))),
+            "if_outside": has_quote & ends_inside_quotes(text),
+            "if_inside": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text)),
         }
     )
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    traced = _chained(blocked, in_block)
-    for case, at_start in (("outside", False), ("inside", True)):
-        traced = traced.withColumn(f"continues_{case}", F.lag(f"if_{case}", default=at_start).over(in_block))
-        begins = F.col("filled") & ~F.col(f"continues_{case}")
-        traced = traced.withColumn(f"records_{case}", F.count_if(begins).over(_so_far(in_block)))
-    traced = store(traced)
+    traced = _chained(blocked, in_block).withColumns(
+        {f"continues_{case}": F.lag(f"if_{case}", default=at_start).over(in_block) for case, at_start in _CASES.items()}
+    )
+    n_begun = {case: F.count_if(F.col("filled") & ~F.col(f"continues_{case}")) for case in _CASES}
+    traced = store(traced.withColumns({f"records_{case}": n.over(_so_far(in_block)) for case, n in n_begun.items()}))
 
     placed = lookup_join(traced, _block_starts(traced), _BLOCK, ["line_no"], "inner")
     continues, ends_inside = _actual("continues"), _actual("if")
@@ -52,7 +51,8 @@ def join_quoted_lines(lines: DataFrame, block_lines: int = 100_000) -> DataFrame
         .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "").alias("line_text"))
     )
     records = joined.unionByName(single.select(*joined.columns))
-    without_break = F.regexp_replace(text, _FINAL_BREAK, "").alias("line_text")
+    # A record's last line is never empty, so this removes just one break.
+    without_break = F.rtrim(text, F.lit("\r\n")).alias("line_text")
     return records.select("line_no", "file_name", without_break, "record_no")
 
 
