@@ -1,7 +1,8 @@
 """Ranks, running totals and top rows, for groups that are too large for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from wagemill.session import materialize
 
 RANGE_ROWS_SETTING = "spark.wagemill.rowsPerRange"
 _DEFAULT_RANGE_ROWS = 250_000
+# About what a row of a few numbers takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 16
 _RANGE = "_range"
 _IS_DATA = "_is_data"
 _WHOLE_TABLE = "_whole_table"
@@ -17,10 +20,40 @@ _WHOLE_TABLE = "_whole_table"
 
 def ranges_for(spark: SparkSession, n_rows: int) -> int | None:
     """How many ranges keep a task's share of ``n_rows`` bounded; None if any number does."""
-    n_ranges = math.ceil(n_rows / int(spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS))))
+    n_ranges = math.ceil(n_rows / _rows_per_range(spark))
     return max(n_ranges, spark.sparkContext.defaultParallelism) if n_ranges > 1 else None
 
 
+@contextmanager
+def shuffles_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Within the block, a shuffle of up to ``n_rows`` narrow rows gives each task about a range's worth of them.
+
+    Unlike a repartition, this lets an aggregation still combine its rows before they travel. It changes the
+    session's settings meanwhile, so it suits a session that one job has to itself, like that of a micro-batch.
+    """
+    n_ranges, range_bytes = ranges_for(spark, n_rows), _rows_per_range(spark) * _SHUFFLED_ROW_BYTES
+    settings = {
+        "spark.sql.shuffle.partitions": n_ranges,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": range_bytes,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": range_bytes // 4,
+    }
+    before = {name: spark.conf.get(name, None) for name in settings} if n_ranges else {}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _rows_per_range(spark: SparkSession) -> int:
+    return int(spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
+
+
 class SortedRanges:
     """A table cut into consecutive, evenly filled ranges of a sort order.
 

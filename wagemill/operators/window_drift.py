@@ -45,7 +45,9 @@ class Baseline:
         centred = with_column_facts(counts.filter(value.isNotNull()), facts).select(
             "column_name", "value", n.alias("ref"), _offset().alias("height"), _cell_width().alias("width")
         )
-        ranges = SortedRanges(centred.withColumn("mass", F.col("height") * F.col("ref")), ["column_name"], ["value"])
+        self._n_values = facts.agg(total(F.col("ref_distinct"))).first()[0]
+        weighed = centred.withColumn("mass", F.col("height") * F.col("ref"))
+        ranges = SortedRanges(weighed, ["column_name"], ["value"], ranges_for(rows.sparkSession, self._n_values))
         self._values = ranges.rows.select("column_name", "value", "ref", "mass")
         variances = ranges.rows.groupBy("column_name").agg(
             F.sqrt(F.sum(F.col("mass") * F.col("height")) / F.sum("ref")).alias("ref_deviation")
@@ -70,10 +72,12 @@ class Baseline:
         asked for are left out.
         """
         asked_for = F.array_intersect("windows", F.lit([day.isoformat() for day in windows]).cast("array<date>"))
-        placed = self._placed(current.select("column_name", "value", asked_for.alias("window"), "n"))
+        counts = current.select("column_name", "value", asked_for.alias("window"), "n")
+        n_counts, most_windows = counts.agg(F.count("*"), F.max(F.size("window"))).first()
+        placed = self._placed(counts, n_counts)
         usable = placed.withColumn("cur", F.when(finite(F.col("value")).isNotNull(), F.col("n")).otherwise(0))
         usable = usable.withColumn("reached", _if_usable(F.col("ref_upto"))).drop("ref_upto")
-        n_copies = placed.agg(F.count("*") * F.max(F.size("window"))).first()[0] or 0
+        n_copies = n_counts * (most_windows or 0)
         ranges = SortedRanges(usable, ["column_name"], ["value"], ranges_for(current.sparkSession, n_copies))
         cumulated = ranges.running_totals("cur", "n", within_each="window", neighbours=["reached"])
         ends = _open_ends()
@@ -83,13 +87,20 @@ class Baseline:
         sums = with_column_facts(terms.groupBy(*_COMPARISON).agg(*_merged_sums()), self._facts)
         return apply_fitting_tests(sums.withColumns(_statistics()), ["window"])
 
-    def _placed(self, counts: DataFrame) -> DataFrame:
-        """Add the baseline's count ``ref`` of each value, and its ``ref_upto`` and ``mass_upto`` to that value."""
-        both = counts.unionByName(self._values, allowMissingColumns=True).fillna({"ref": 0, "mass": 0})
-        baseline_first = ["value", F.col("window").isNotNull()]
-        totals = SortedRanges(both, ["column_name"], baseline_first).running_totals("ref", "mass")
-        own = totals.filter(F.col("window").isNotNull()).select(*counts.columns, "ref_upto", "mass_upto")
-        return materialize(own.join(self._values.drop("mass"), ["column_name", "value"], "left").fillna({"ref": 0}))
+    def _placed(self, counts: DataFrame, n_counts: int) -> DataFrame:
+        """Add the baseline's count ``ref`` of each value, and its ``ref_upto`` and ``mass_upto`` to that value.
+
+        Each baseline value is sorted in twice, ahead of the equal counts and behind them. Between the two, what has
+        been reached but not yet ``passed`` is that value's own count.
+        """
+        ahead = self._values.withColumn("side", F.lit(-1))
+        behind = self._values.select("column_name", "value", F.col("ref").alias("passed"), F.lit(1).alias("side"))
+        merged = counts.unionByName(ahead, allowMissingColumns=True).unionByName(behind, allowMissingColumns=True)
+        weights, n_ranges = ["ref", "mass", "passed"], ranges_for(counts.sparkSession, n_counts + 2 * self._n_values)
+        ranges = SortedRanges(merged.fillna(0, ["side", *weights]), ["column_name"], ["value", "side"], n_ranges)
+        own = ranges.running_totals(*weights).filter(F.col("window").isNotNull())
+        ref = F.col("ref_upto") - F.col("passed_upto")
+        return materialize(own.select(*counts.columns, "ref_upto", "mass_upto", ref.alias("ref")))
 
     def _integrals(self, parts: DataFrame) -> DataFrame:
         """One row for each of the :func:`_open_ends`. Its ``area`` is the signed integral of the baseline to there."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wagemill.functions.numbers import is_missing, total
 from wagemill.operators.counts import aggregate_cells, as_numbers
 from wagemill.operators.monitoring import WINDOW_DAYS, as_monitored
+from wagemill.operators.ordering import ranges_for, shuffles_for
 from wagemill.operators.quality import gap_metrics
 from wagemill.operators.revisions import SIGN
 from wagemill.operators.window_drift import Baseline
@@ -107,13 +108,13 @@ class DriftStream(StreamJob):
 
     def merge_batch(self, batch: DataFrame, batch_no: int) -> None:
         cells = as_numbers(MONITORED_COLUMNS)
-        new_counts = materialize(aggregate_cells(batch, cells, [DAY, "value"], {"n": F.sum(SIGN)}))
-        starts = self._spread(days_in(new_counts), step=-1)
-        if not starts:
-            return
-        self._counts.put_batch(new_counts, batch_no)
-        by_value = self._counts.read(self._spread(starts, step=1)).groupBy(DAY, "column_name", "value")
-        counts = materialize(by_value.agg(F.sum("n").alias("n")).filter("n > 0"))
+        with shuffles_for(batch.sparkSession, batch.count() * len(cells)):
+            new_counts = materialize(aggregate_cells(batch, cells, [DAY, "value"], {"n": F.sum(SIGN)}))
+            starts = self._spread(days_in(new_counts), step=-1)
+            if not starts:
+                return
+            self._counts.put_batch(new_counts, batch_no)
+        counts = self._net_counts(self._spread(starts, step=1))
         current = counts.withColumn("windows", F.sequence(F.date_sub(DAY, self._days - 1), DAY))
         # A blank row replaces the scores of a window even if all its rows have been taken back.
         blanks = small_frame(self.spark, [(start,) for start in starts], "window date")
@@ -125,6 +126,13 @@ class DriftStream(StreamJob):
         scores = self._scores.read().dropna(subset=["column_name"])
         return scores.select(F.col(DAY).cast("timestamp_ntz").alias("window_start"), *_DRIFT_TYPES)
 
+    def _net_counts(self, days: list[date]) -> DataFrame:
+        """How often each value occurs on each of the days, over all batches so far."""
+        stored, key = self._counts.read(days), [DAY, "column_name", "value"]
+        if n_ranges := ranges_for(self.spark, stored.count()):
+            stored = stored.repartition(n_ranges, *key)
+        return materialize(stored.groupBy(*key).agg(F.sum("n").alias("n")).filter("n > 0"))
+
     def _spread(self, days: list[date], step: int) -> list[date]:
         """The days, and those that follow (or precede) one of them within a window's length."""
         ordinals = {day.toordinal() + step * offset for day in days for offset in range(self._days)}
