@@ -88,19 +88,16 @@ class Baseline:
         return apply_fitting_tests(sums.withColumns(_statistics()), ["window"])
 
     def _placed(self, counts: DataFrame, n_counts: int) -> DataFrame:
-        """Add the baseline's count ``ref`` of each value, and its ``ref_upto`` and ``mass_upto`` to that value.
-
-        Each baseline value is sorted in twice, ahead of the equal counts and behind them. Between the two, what has
-        been reached but not yet ``passed`` is that value's own count.
-        """
-        ahead = self._values.withColumn("side", F.lit(-1))
-        behind = self._values.select("column_name", "value", F.col("ref").alias("passed"), F.lit(1).alias("side"))
-        merged = counts.unionByName(ahead, allowMissingColumns=True).unionByName(behind, allowMissingColumns=True)
-        weights, n_ranges = ["ref", "mass", "passed"], ranges_for(counts.sparkSession, n_counts + 2 * self._n_values)
-        ranges = SortedRanges(merged.fillna(0, ["side", *weights]), ["column_name"], ["value", "side"], n_ranges)
-        own = ranges.running_totals(*weights).filter(F.col("window").isNotNull())
-        ref = F.col("ref_upto") - F.col("passed_upto")
-        return materialize(own.select(*counts.columns, "ref_upto", "mass_upto", ref.alias("ref")))
+        """Add the baseline's count ``ref`` of each value, and its ``ref_upto`` and ``mass_upto`` to that value."""
+        both = counts.unionByName(self._values, allowMissingColumns=True).fillna({"ref": 0, "mass": 0})
+        baseline_first = ["value", F.col("window").isNotNull()]
+        n_ranges = ranges_for(counts.sparkSession, n_counts + self._n_values)
+        totals = SortedRanges(both, ["column_name"], baseline_first, n_ranges).running_totals("ref", "mass")
+        own = totals.filter(F.col("window").isNotNull()).select(*counts.columns, "ref_upto", "mass_upto")
+        known, key = self._values.drop("mass"), ["column_name", "value"]
+        if n_ranges:
+            own, known = own.repartition(n_ranges, *key), known.repartition(n_ranges, *key)
+        return materialize(own.join(known, key, "left").fillna({"ref": 0}))
 
     def _integrals(self, parts: DataFrame) -> DataFrame:
         """One row for each of the :func:`_open_ends`. Its ``area`` is the signed integral of the baseline to there."""
